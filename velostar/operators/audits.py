@@ -183,12 +183,9 @@ def fact_rows_outside_dimensions(
 ) -> DataFrame:
     """Per dimension, the fact rows its inner join would drop and their amount (0.00 if none).
 
-    The fact is first reduced per (customer, product, rep, day) key combination, so each
-    anti join works on far fewer rows than the fact holds.
+    For each dimension the fact is first summed per that dimension's key (partial aggregation,
+    so the anti join sees one row per key value, not one per fact row).
     """
-    reduced = fact.groupBy("customer_key", "product_key", "SalesRepID", "order_date_key").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("total_sales_amount").alias("_amount")
-    )
     checks = [
         ("dim_customer", "customer_key", dim_customer.select(F.col("customer_key").alias("_k"))),
         ("dim_product", "product_key", dim_product.select(F.col("product_key").alias("_k"))),
@@ -197,7 +194,10 @@ def fact_rows_outside_dimensions(
     ]
     parts = []
     for name, col, keys in checks:
-        missing = reduced.join(keys.distinct(), reduced[col] == keys["_k"], "left_anti")
+        per_key = fact.groupBy(F.col(col).alias("_k")).agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum("total_sales_amount").alias("_amount")
+        )
+        missing = per_key.join(keys.distinct(), on="_k", how="left_anti")
         parts.append(
             missing.agg(
                 F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("fact_rows"),

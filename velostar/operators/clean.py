@@ -25,9 +25,12 @@ def clean_order_headers(headers: DataFrame) -> DataFrame:
 def clean_order_lines(lines: DataFrame) -> DataFrame:
     """One row per sales_order_detail_id; rows equal in that id are copies.
 
-    Orphan lines and lines of unknown products are kept; other jobs report them.
+    Orphan lines and lines of unknown products are kept; other jobs report them. The first
+    row per id is kept with a ranking window rather than ``dropDuplicates``: with text columns
+    the latter plans a sort-based aggregate, while ``row_number() == 1`` gets a partial group
+    limit before the shuffle.
     """
-    return lines.dropDuplicates(["sales_order_detail_id"]).select(*LINE_COLUMNS)
+    return latest_per_key(lines, ["sales_order_detail_id"], [F.col("modified_date")]).select(*LINE_COLUMNS)
 
 
 def _line_product(lines: DataFrame):

@@ -416,5 +416,8 @@ def dashboard_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
         job(spark, raw_dir).coalesce(1).write.mode("overwrite").parquet(store.table_path(version, name))
         counts[name] = store.read(version, name).count()
     store.commit(version, published_star(spark, raw_dir).version, counts)
-    rows = [(name, int(n), version) for name, n in counts.items()]
-    return spark.createDataFrame(rows, "report string, row_count bigint, version string")
+    rows = [
+        F.struct(F.lit(name).alias("report"), F.lit(int(n)).cast("long").alias("row_count"), F.lit(version).alias("version"))
+        for name, n in counts.items()
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))

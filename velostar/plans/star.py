@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from velostar.operators import audits, clean, dimensions, facts
 from velostar.plans.storage import VersionedTables, inputs_fingerprint, new_version, shared_dir
 from velostar.sources.raw import Sources, table_path
+from velostar.sources.schemas import ORDER_HEADERS, ORDER_LINES
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,25 @@ CALENDAR_END = "2025-06-30"
 
 STAR_TABLES = ["dim_date", "dim_customer", "dim_product", "dim_employee", "fact_sales"]
 STAGED_TABLES = ["clean_order_headers", "clean_order_lines"]
+# Stored schemas of the published tables, so reading them back needs no footer scan.
+STAR_DDL = {
+    "dim_date": "date_key int, full_date date, day int, month int, year int, quarter int, day_of_week int, week int",
+    "dim_customer": "customer_key bigint, customer_name string, address string, city string, state string, "
+    "country string, phone string, email string",
+    "dim_product": "product_key bigint, product_name string, product_category string, product_subcategory string, "
+    "price decimal(10,2), product_description string",
+    "dim_employee": "employee_key bigint, employee_name string, job_title string, department string, hire_date date",
+    "fact_sales": "fact_sales_id bigint, order_date_key int, customer_key bigint, product_key bigint, "
+    "total_sales_amount decimal(10,2), quantity_sold int, SalesRepID bigint, SalesRepName string",
+    "clean_order_headers": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_HEADERS.fields),
+    "clean_order_lines": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_LINES.fields),
+    "constraint_violations": "table_name string, rule string, violations bigint",
+}
+GRAIN_DDL = (
+    "order_date timestamp_ntz, order_date_key int, customer_key bigint, product_key bigint, "
+    "total_sales_amount decimal(10,2), quantity_sold int, order_rep bigint"
+)
+
 STAR_INPUTS = [
     "order_headers", "order_lines", "buyers", "persons", "email_addresses", "addresses",
     "state_provinces", "employees", "products", "price_history",
@@ -106,8 +126,8 @@ def build_star(
     lines = clean.clean_order_lines(src.order_lines)
     headers.write.mode("overwrite").parquet(store.table_path(version, "clean_order_headers"))
     lines.write.mode("overwrite").parquet(store.table_path(version, "clean_order_lines"))
-    stored_headers = store.read(version, "clean_order_headers")
-    stored_lines = store.read(version, "clean_order_lines")
+    stored_headers = store.read(version, "clean_order_headers", STAR_DDL["clean_order_headers"])
+    stored_lines = store.read(version, "clean_order_lines", STAR_DDL["clean_order_lines"])
 
     dim_employee = dimensions.employee_dim(src.employees)
     parts = {
@@ -120,9 +140,14 @@ def build_star(
     }
     for name, df in parts.items():
         df.write.mode("overwrite").parquet(store.table_path(version, name))
-    stored_employee = store.read(version, "dim_employee")
+    stored_employee = store.read(version, "dim_employee", STAR_DDL["dim_employee"])
 
-    grain = facts.number_fact(facts.sales_grain(stored_headers, stored_lines))
+    # The grain is staged so that numbering it (a range-partition sample, then a checkpoint)
+    # reads stored rows instead of running the join and aggregation twice.
+    facts.sales_grain(stored_headers, stored_lines).write.mode("overwrite").parquet(
+        store.table_path(version, "_fact_grain")
+    )
+    grain = facts.number_fact(store.read(version, "_fact_grain", GRAIN_DDL))
     if attribution == "order":
         fact = facts.rep_by_order(grain, stored_employee)
     elif attribution == "legacy":
@@ -131,11 +156,11 @@ def build_star(
         raise ValueError(f"attribution must be 'order' or 'legacy', not {attribution!r}")
     facts.fact_columns(fact).write.mode("overwrite").parquet(store.table_path(version, "fact_sales"))
 
-    stored = {name: store.read(version, name) for name in STAR_TABLES}
+    stored = {name: store.read(version, name, STAR_DDL[name]) for name in STAR_TABLES}
     violations = audits.constraint_violations(stored)
     violations.write.mode("overwrite").parquet(store.table_path(version, "constraint_violations"))
     broken = (
-        store.read(version, "constraint_violations").where(F.col("violations") > 0).collect()
+        store.read(version, "constraint_violations", STAR_DDL["constraint_violations"]).where(F.col("violations") > 0).collect()
     )
     for row in broken:
         log.warning("star %s: %s %s has %d violations", version, row.table_name, row.rule, row.violations)
@@ -175,22 +200,35 @@ def published_star(
     root = warehouse or f"{shared_dir(spark)}/velostar/star"
     store = VersionedTables(spark, root)
     fingerprint = star_fingerprint(spark, raw_dir, start, end, attribution)
+    cache_key = (id(spark), root, fingerprint)
+    if cache_key in _OPENED:
+        return _OPENED[cache_key]
     commit = store.latest(fingerprint)
     if commit is None:
         build_star(spark, raw_dir, root, start, end, attribution, fingerprint)
         commit = store.latest(fingerprint)
     version = commit.version
-    tables = {name: store.read(version, name) for name in STAR_TABLES + STAGED_TABLES}
-    return PublishedStar(
+    tables = {name: store.read(version, name, STAR_DDL[name]) for name in STAR_TABLES + STAGED_TABLES}
+    opened = PublishedStar(
         star=Star(**tables),
         version=version,
         row_counts=dict(commit.row_counts),
-        constraint_violations=store.read(version, "constraint_violations"),
+        constraint_violations=store.read(version, "constraint_violations", STAR_DDL["constraint_violations"]),
     )
+    _OPENED[cache_key] = opened
+    return opened
+
+
+# Published stars already opened in this process, by session, warehouse and input fingerprint.
+# A changed input file changes the fingerprint, so a stale star is never returned.
+_OPENED: dict[tuple[int, str, str], PublishedStar] = {}
 
 
 def star_row_counts(published: PublishedStar) -> DataFrame:
     """One row per published table: table_name, row_count."""
     spark = published.star.fact_sales.sparkSession
-    rows = [(name, int(published.row_counts[name])) for name in STAR_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    rows = [
+        F.struct(F.lit(name).alias("table_name"), F.lit(int(published.row_counts[name])).cast("long").alias("row_count"))
+        for name in STAR_TABLES
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))

@@ -64,6 +64,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+COMMIT_DDL = "version string, fingerprint string, row_counts map<string,bigint>, committed_at timestamp_ntz"
+
+
 class VersionedTables:
     """Tables published together under ``root``: ``root/v=<version>/<table>`` plus a commit log."""
 
@@ -80,16 +83,21 @@ class VersionedTables:
 
     def commit(self, version: str, fingerprint: str, counts: Mapping[str, int]) -> None:
         """Make a fully written version visible by appending its commit row."""
-        row = self.spark.createDataFrame(
-            [(version, fingerprint, dict(counts), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version string, fingerprint string, row_counts map<string,bigint>, committed_at timestamp_ntz",
+        pairs = []
+        for name, n in counts.items():
+            pairs += [F.lit(name), F.lit(int(n)).cast("long")]
+        row = self.spark.range(1).select(
+            F.lit(version).alias("version"),
+            F.lit(fingerprint).alias("fingerprint"),
+            F.create_map(*pairs).cast("map<string,bigint>").alias("row_counts"),
+            F.localtimestamp().alias("committed_at"),
         )
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
+        row.write.mode("append").parquet(self.log_path)
 
     def latest(self, fingerprint: str | None = None):
         """The newest committed version (optionally for given inputs), or None."""
         try:
-            log = self.spark.read.parquet(self.log_path)
+            log = self.spark.read.schema(COMMIT_DDL).parquet(self.log_path)
         except AnalysisException:
             return None
         if fingerprint is not None:
@@ -97,5 +105,6 @@ class VersionedTables:
         rows = log.orderBy(F.col("version").desc()).limit(1).collect()
         return rows[0] if rows else None
 
-    def read(self, version: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(version, table))
+    def read(self, version: str, table: str, ddl: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(ddl) if ddl else self.spark.read
+        return reader.parquet(self.table_path(version, table))
