@@ -413,7 +413,7 @@ def dashboard_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     version = new_version()
     counts = {}
     for name, job in DASHBOARD_REPORTS.items():
-        job(spark, raw_dir).coalesce(1).write.mode("overwrite").parquet(store.table_path(version, name))
+        job(spark, raw_dir).write.mode("overwrite").parquet(store.table_path(version, name))
         counts[name] = store.read(version, name).count()
     store.commit(version, published_star(spark, raw_dir).version, counts)
     rows = [

@@ -42,19 +42,18 @@ def new_version() -> str:
 def inputs_fingerprint(spark: SparkSession, paths: list[str], params: str = "") -> str:
     """A digest of the input files' paths, sizes and modification times, and job parameters.
 
-    File metadata comes from the binaryFile source with the content column pruned, so no
-    data is read.
+    File metadata comes from the binaryFile source with the content column pruned, so no data
+    is read; the per-file hashes are folded on the executors into one row, so the file list
+    never travels to the driver.
     """
-    meta = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
-    )
-    digest = hashlib.sha256(params.encode())
-    for row in meta:
-        digest.update(f"{row.path}|{row.length}|{row.modificationTime}".encode())
+    meta = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    folded = meta.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x"),
+        F.bit_xor(F.hash("path", "modificationTime", "length")).alias("h"),
+        F.sum(F.col("length").cast("decimal(38,0)")).alias("bytes"),
+    ).first()
+    digest = hashlib.sha256(f"{params}|{folded.files}|{folded.x}|{folded.h}|{folded.bytes}".encode())
     return digest.hexdigest()
 
 
