@@ -200,7 +200,7 @@ def published_star(
     root = warehouse or f"{shared_dir(spark)}/velostar/star"
     store = VersionedTables(spark, root)
     fingerprint = star_fingerprint(spark, raw_dir, start, end, attribution)
-    cache_key = (id(spark), root, fingerprint)
+    cache_key = (f"{spark.sparkContext.applicationId}:{id(spark)}", root, fingerprint)
     if cache_key in _OPENED:
         return _OPENED[cache_key]
     commit = store.latest(fingerprint)
@@ -221,7 +221,7 @@ def published_star(
 
 # Published stars already opened in this process, by session, warehouse and input fingerprint.
 # A changed input file changes the fingerprint, so a stale star is never returned.
-_OPENED: dict[tuple[int, str, str], PublishedStar] = {}
+_OPENED: dict[tuple[str, str, str], PublishedStar] = {}
 
 
 def star_row_counts(published: PublishedStar) -> DataFrame:
