@@ -67,3 +67,15 @@ def test_calendar_matches_a_day_by_day_count(spark):
 
 def test_calendar_is_empty_when_bounds_are_reversed(spark):
     assert date_dim(spark, "2020-01-02", "2020-01-01").count() == 0
+
+
+def test_conform_inserts_by_name_with_missing_columns_null(spark):
+    from velostar.operators.schema import conform, evolve_schema
+
+    df = spark.createDataFrame([(2, "x", 1.5)], "b int, a string, extra double")
+    out = conform(df, "a string, b bigint, c date")
+    assert out.dtypes == [("a", "string"), ("b", "bigint"), ("c", "date")]
+    assert tuple(out.collect()[0]) == ("x", 2, None)
+    evolved = evolve_schema(out, add={"SalesRepID": "bigint", "b": "string"}, drop=["c"])
+    assert evolved.dtypes == [("a", "string"), ("b", "bigint"), ("SalesRepID", "bigint")]
+    assert tuple(evolved.collect()[0]) == ("x", 2, None)

@@ -215,3 +215,18 @@ def test_report_scans_read_only_the_columns_they_need(spark, sf_small):
     assert fact, plan
     read_schema = fact[0].split("ReadSchema: ")[1].splitlines()[0]
     assert read_schema == "struct<product_key:bigint,total_sales_amount:decimal(10,2),quantity_sold:int>"
+
+
+def test_fact_quantities_reconcile_with_source_lines(spark, sf_small):
+    rows = jobs.audit_fact_reconciliation(spark, sf_small).collect()
+    assert rows and all(r.source_quantity == r.fact_quantity for r in rows)
+    assert all(abs(r.source_amount - r.fact_amount) <= Decimal("0.01") * 1000 for r in rows)
+
+
+def test_daily_series_total_equals_monthly_when_all_sales_are_in_the_calendar(spark, sf_small):
+    star = published_star(spark, sf_small).star
+    outside = {r.dimension: r.fact_rows for r in jobs.fact_rows_outside_dimensions(spark, sf_small).collect()}
+    assert outside["dim_date"] == 0
+    daily = sum(r.Total_Sales_Amount for r in reports.daily_sales(star).collect())
+    monthly = sum(r.Total_Revenue for r in reports.monthly_revenue(star).collect())
+    assert daily == monthly

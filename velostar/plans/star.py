@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.operators import audits, clean, dimensions, facts
-from velostar.plans.storage import VersionedTables, inputs_fingerprint, new_version, shared_dir
+from velostar.plans.storage import VersionedTables, inputs_fingerprint, new_version, shared_dir, write_table
 from velostar.sources.raw import Sources, table_path
 from velostar.sources.schemas import ORDER_HEADERS, ORDER_LINES
 
@@ -81,7 +81,7 @@ def star_plan(
     headers = clean.clean_order_headers(src.order_headers)
     lines = clean.clean_order_lines(src.order_lines)
     dim_employee = dimensions.employee_dim(src.employees)
-    grain = facts.number_fact(facts.sales_grain(headers, lines))
+    grain = facts.sales_fact(headers, lines)
     if attribution == "order":
         fact = facts.rep_by_order(grain, dim_employee)
     elif attribution == "legacy":
@@ -124,39 +124,33 @@ def build_star(
 
     headers = clean.clean_order_headers(src.order_headers)
     lines = clean.clean_order_lines(src.order_lines)
-    headers.write.mode("overwrite").parquet(store.table_path(version, "clean_order_headers"))
-    lines.write.mode("overwrite").parquet(store.table_path(version, "clean_order_lines"))
-    stored_headers = store.read(version, "clean_order_headers", STAR_DDL["clean_order_headers"])
-    stored_lines = store.read(version, "clean_order_lines", STAR_DDL["clean_order_lines"])
+    stored_headers = write_table(headers, store.table_path(version, "clean_order_headers"), STAR_DDL["clean_order_headers"])
+    stored_lines = write_table(lines, store.table_path(version, "clean_order_lines"), STAR_DDL["clean_order_lines"])
 
-    dim_employee = dimensions.employee_dim(src.employees)
     parts = {
         "dim_date": dimensions.date_dim(spark, start, end),
         "dim_customer": dimensions.customer_dim(
             src.buyers, src.persons, src.email_addresses, src.addresses, src.state_provinces
         ),
         "dim_product": dimensions.product_dim(src.products, src.price_history),
-        "dim_employee": dim_employee,
+        "dim_employee": dimensions.employee_dim(src.employees),
     }
-    for name, df in parts.items():
-        df.write.mode("overwrite").parquet(store.table_path(version, name))
-    stored_employee = store.read(version, "dim_employee", STAR_DDL["dim_employee"])
+    stored = {name: write_table(df, store.table_path(version, name), STAR_DDL[name]) for name, df in parts.items()}
 
     # The grain is staged so that numbering it (a range-partition sample, then a checkpoint)
     # reads stored rows instead of running the join and aggregation twice.
-    facts.sales_grain(stored_headers, stored_lines).write.mode("overwrite").parquet(
-        store.table_path(version, "_fact_grain")
+    grain = write_table(
+        facts.sales_grain(stored_headers, stored_lines), store.table_path(version, "_fact_grain"), GRAIN_DDL
     )
-    grain = facts.number_fact(store.read(version, "_fact_grain", GRAIN_DDL))
+    numbered = facts.number_fact(grain)
     if attribution == "order":
-        fact = facts.rep_by_order(grain, stored_employee)
+        fact = facts.rep_by_order(numbered, stored["dim_employee"])
     elif attribution == "legacy":
-        fact = facts.legacy_attribution(grain, stored_headers, stored_employee)
+        fact = facts.legacy_attribution(numbered, stored_headers, stored["dim_employee"])
     else:
         raise ValueError(f"attribution must be 'order' or 'legacy', not {attribution!r}")
-    facts.fact_columns(fact).write.mode("overwrite").parquet(store.table_path(version, "fact_sales"))
+    stored["fact_sales"] = write_table(fact, store.table_path(version, "fact_sales"), STAR_DDL["fact_sales"])
 
-    stored = {name: store.read(version, name, STAR_DDL[name]) for name in STAR_TABLES}
     violations = audits.constraint_violations(stored)
     violations.write.mode("overwrite").parquet(store.table_path(version, "constraint_violations"))
     broken = (

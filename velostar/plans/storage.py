@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from velostar.operators.schema import conform
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
@@ -57,10 +59,17 @@ def inputs_fingerprint(spark: SparkSession, paths: list[str], params: str = "")
     return digest.hexdigest()
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a table as Parquet and return the stored rows, read back."""
+def write_table(df: DataFrame, path: str, schema: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write a typed table as Parquet and return the stored rows, read back.
+
+    With ``schema`` (a DDL string) the rows are inserted by column name: they are conformed to
+    the schema, columns they lack are written as NULL, and the read back uses the schema.
+    """
+    if schema:
+        df = conform(df, schema)
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read.schema(schema) if schema else df.sparkSession.read
+    return reader.parquet(path)
 
 
 COMMIT_DDL = "version string, fingerprint string, row_counts map<string,bigint>, committed_at timestamp_ntz"
