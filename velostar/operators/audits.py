@@ -56,18 +56,29 @@ def unassigned_orders(clean_headers: DataFrame, legacy_undefaulted: DataFrame) -
     return clean_headers.join(ids, on="sales_order_id", how="left_semi").select(*HEADER_COLUMNS)
 
 
+ROW_COUNT = "row_count"
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and rule, how many rows break the star's declared keys and lengths.
 
     Rules: null_key, duplicate_key (key values on more than one row) and too_long:COLUMN
-    (values longer than the declared characters). Zero counts are reported too. Each table is
-    scanned once for its NULL and length rules and once, grouped by key, for duplicates.
+    (values longer than the declared characters). Zero counts are reported too.
+    """
+    return table_audit(tables).where(F.col("rule") != ROW_COUNT)
+
+
+def table_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """The constraint rules plus each table's row count (rule ``row_count``).
+
+    Each table is scanned once for its row count, NULL and length rules, and once, grouped by
+    key, for duplicates.
     """
     parts = []
     for table, key in TABLE_KEYS.items():
         df = tables[table]
         limits = COLUMN_LIMITS.get(table, {})
-        row_rules = {"null_key": F.col(key).isNull()}
+        row_rules = {ROW_COUNT: F.lit(True), "null_key": F.col(key).isNull()}
         row_rules.update({f"too_long:{c}": F.length(c) > n for c, n in limits.items()})
         counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(rule) for rule, cond in row_rules.items()])
         stacked = counts.select(

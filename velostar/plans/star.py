@@ -151,15 +151,19 @@ def build_star(
         raise ValueError(f"attribution must be 'order' or 'legacy', not {attribution!r}")
     stored["fact_sales"] = write_table(fact, store.table_path(version, "fact_sales"), STAR_DDL["fact_sales"])
 
-    violations = audits.constraint_violations(stored)
-    violations.write.mode("overwrite").parquet(store.table_path(version, "constraint_violations"))
-    broken = (
-        store.read(version, "constraint_violations", STAR_DDL["constraint_violations"]).where(F.col("violations") > 0).collect()
+    audit_path = store.table_path(version, "_table_audit")
+    audits.table_audit(stored).write.mode("overwrite").parquet(audit_path)
+    audit = spark.read.schema(STAR_DDL["constraint_violations"]).parquet(audit_path)
+    audit.where(F.col("rule") != audits.ROW_COUNT).write.mode("overwrite").parquet(
+        store.table_path(version, "constraint_violations")
     )
-    for row in broken:
-        log.warning("star %s: %s %s has %d violations", version, row.table_name, row.rule, row.violations)
+    counts = {}
+    for row in audit.where((F.col("rule") == audits.ROW_COUNT) | (F.col("violations") > 0)).collect():
+        if row.rule == audits.ROW_COUNT:
+            counts[row.table_name] = row.violations
+        else:
+            log.warning("star %s: %s %s has %d violations", version, row.table_name, row.rule, row.violations)
 
-    counts = {name: stored[name].count() for name in STAR_TABLES}
     store.commit(version, fingerprint, counts)
     return version, counts
 
