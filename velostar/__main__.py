@@ -23,8 +23,9 @@ def available_jobs() -> dict:
     found = {}
     for module in (jobs, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "raw_dir"] and not name.startswith("_"):
+            params = inspect.signature(fn).parameters
+            required = [p for p, v in params.items() if v.default is inspect.Parameter.empty]
+            if fn.__module__ == module.__name__ and required == ["spark", "raw_dir"] and not name.startswith(("_", "run_")):
                 found[name] = fn
     return found
 
