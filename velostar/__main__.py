@@ -35,14 +35,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="velostar", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("raw_dir", help="folder holding <table>.parquet for each raw extract")
-    parser.add_argument("--out", help="write the result as Parquet to this path (replacing it)")
+    parser.add_argument("--out", help="write the result as Parquet to this path, which must not exist")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"velostar-{args.job}").getOrCreate()
     result = known[args.job](spark, args.raw_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

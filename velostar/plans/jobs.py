@@ -85,14 +85,14 @@ def fact_sales_legacy_attribution(spark: SparkSession, raw_dir: str) -> DataFram
         facts.legacy_attribution(_numbered_grain(star), star.clean_order_headers, star.dim_employee)
     )
     path = f"{shared_dir(spark)}/velostar/fact_sales_legacy/v={new_version()}"
-    legacy.write.mode("overwrite").parquet(path)
+    legacy.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _incremental(spark: SparkSession, name: str, target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     merged = insert_missing(target, incoming, key)
     path = f"{shared_dir(spark)}/velostar/{name}/v={new_version()}"
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -171,7 +171,7 @@ def order_feed_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     and return the count per table, row id and rule."""
     src = Sources(spark, raw_dir)
     path = f"{shared_dir(spark)}/velostar/quarantine/v={new_version()}"
-    clean.quarantine_rows(src.order_headers, src.order_lines).write.mode("overwrite").parquet(path)
+    clean.quarantine_rows(src.order_headers, src.order_lines).write.parquet(path)
     return (
         spark.read.parquet(path)
         .groupBy("table_name", "row_id", "rule")
@@ -413,7 +413,7 @@ def dashboard_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     version = new_version()
     counts = {}
     for name, job in DASHBOARD_REPORTS.items():
-        job(spark, raw_dir).write.mode("overwrite").parquet(store.table_path(version, name))
+        job(spark, raw_dir).write.parquet(store.table_path(version, name))
         counts[name] = store.read(version, name).count()
     store.commit(version, published_star(spark, raw_dir).version, counts)
     rows = [

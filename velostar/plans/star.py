@@ -152,9 +152,9 @@ def build_star(
     stored["fact_sales"] = write_table(fact, store.table_path(version, "fact_sales"), STAR_DDL["fact_sales"])
 
     audit_path = store.table_path(version, "_table_audit")
-    audits.table_audit(stored).write.mode("overwrite").parquet(audit_path)
+    audits.table_audit(stored).write.parquet(audit_path)
     audit = spark.read.schema(STAR_DDL["constraint_violations"]).parquet(audit_path)
-    audit.where(F.col("rule") != audits.ROW_COUNT).write.mode("overwrite").parquet(
+    audit.where(F.col("rule") != audits.ROW_COUNT).write.parquet(
         store.table_path(version, "constraint_violations")
     )
     counts = {}

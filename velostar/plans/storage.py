@@ -59,9 +59,11 @@ def inputs_fingerprint(spark: SparkSession, paths: list[str], params: str = "")
     return digest.hexdigest()
 
 
-def write_table(df: DataFrame, path: str, schema: str | None = None, mode: str = "overwrite") -> DataFrame:
+def write_table(df: DataFrame, path: str, schema: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write a typed table as Parquet and return the stored rows, read back.
 
+    By default the path must not exist yet: jobs write each version to a fresh folder.
+
     With ``schema`` (a DDL string) the rows are inserted by column name: they are conformed to
     the schema, columns they lack are written as NULL, and the read back uses the schema.
     """
