@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.operators import audits, clean, dimensions, facts
-from velostar.plans.storage import VersionedTables, inputs_fingerprint, new_version, shared_dir, write_table
+from velostar.plans.storage import (
+    VersionedTables,
+    inputs_fingerprint,
+    new_version,
+    shared_dir,
+    write_table,
+    write_tables,
+)
 from velostar.sources.raw import Sources, table_path
 from velostar.sources.schemas import ORDER_HEADERS, ORDER_LINES
 
@@ -122,12 +129,11 @@ def build_star(
     version = new_version()
     src = Sources(spark, raw_dir)
 
-    headers = clean.clean_order_headers(src.order_headers)
-    lines = clean.clean_order_lines(src.order_lines)
-    stored_headers = write_table(headers, store.table_path(version, "clean_order_headers"), STAR_DDL["clean_order_headers"])
-    stored_lines = write_table(lines, store.table_path(version, "clean_order_lines"), STAR_DDL["clean_order_lines"])
-
+    # The cleaned feeds and the dimensions do not depend on one another: they are written as
+    # concurrent jobs.
     parts = {
+        "clean_order_headers": clean.clean_order_headers(src.order_headers),
+        "clean_order_lines": clean.clean_order_lines(src.order_lines),
         "dim_date": dimensions.date_dim(spark, start, end),
         "dim_customer": dimensions.customer_dim(
             src.buyers, src.persons, src.email_addresses, src.addresses, src.state_provinces
@@ -135,7 +141,10 @@ def build_star(
         "dim_product": dimensions.product_dim(src.products, src.price_history),
         "dim_employee": dimensions.employee_dim(src.employees),
     }
-    stored = {name: write_table(df, store.table_path(version, name), STAR_DDL[name]) for name, df in parts.items()}
+    written = write_tables({name: (df, store.table_path(version, name), STAR_DDL[name]) for name, df in parts.items()})
+    stored_headers = written.pop("clean_order_headers")
+    stored_lines = written.pop("clean_order_lines")
+    stored = written
 
     # The grain is staged so that numbering it (a range-partition sample, then a checkpoint)
     # reads stored rows instead of running the join and aggregation twice.

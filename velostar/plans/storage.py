@@ -12,6 +12,7 @@ import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,18 @@ def write_table(df: DataFrame, path: str, schema: str | None = None, mode: str =
     return reader.parquet(path)
 
 
+def write_tables(tables: Mapping[str, tuple[DataFrame, str, str | None]], concurrency: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables (name -> (rows, path, DDL)) as concurrent Spark jobs.
+
+    Each table is its own job; submitting them together lets the scheduler fill executors
+    that one small job would leave idle. Returns each table read back, as ``write_table``.
+    The first failure is raised once all submitted writes have ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(tables)))) as pool:
+        futures = {name: pool.submit(write_table, df, path, ddl) for name, (df, path, ddl) in tables.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 COMMIT_DDL = "version string, fingerprint string, row_counts map<string,bigint>, committed_at timestamp_ntz"
 
 
