@@ -230,3 +230,23 @@ def test_daily_series_total_equals_monthly_when_all_sales_are_in_the_calendar(sp
     daily = sum(r.Total_Sales_Amount for r in reports.daily_sales(star).collect())
     monthly = sum(r.Total_Revenue for r in reports.monthly_revenue(star).collect())
     assert daily == monthly
+
+
+def test_dashboard_extracts_store_every_report_under_one_committed_version(spark, sf_small):
+    from compare import normalise
+
+    from velostar.plans.storage import VersionedTables, shared_dir
+
+    summary = jobs.dashboard_extracts(spark, sf_small).collect()
+    assert sorted(r.report for r in summary) == sorted(jobs.DASHBOARD_REPORTS)
+    (version,) = {r.version for r in summary}
+    store = VersionedTables(spark, f"{shared_dir(spark)}/velostar/dashboards")
+    commit = store.latest()
+    assert commit.version == version
+    assert commit.fingerprint == published_star(spark, sf_small).version
+    for r in summary:
+        stored = store.read(version, r.report)
+        expected = jobs.DASHBOARD_REPORTS[r.report](spark, sf_small)
+        assert stored.columns == expected.columns
+        assert r.row_count == commit.row_counts[r.report] == stored.count()
+        assert normalise(map(tuple, stored.collect())) == normalise(map(tuple, expected.collect()))

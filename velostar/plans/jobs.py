@@ -15,7 +15,7 @@ from velostar.operators import clean, dimensions, facts
 from velostar.operators.keys import insert_missing
 from velostar.plans import forecasts, reports
 from velostar.plans.star import Star, published_star, star_row_counts
-from velostar.plans.storage import VersionedTables, new_version, shared_dir
+from velostar.plans.storage import VersionedTables, new_version, shared_dir, write_tables
 from velostar.sources.raw import Sources
 
 
@@ -411,11 +411,14 @@ def dashboard_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     per report with its row count and the version."""
     store = VersionedTables(spark, f"{shared_dir(spark)}/velostar/dashboards")
     version = new_version()
-    counts = {}
-    for name, job in DASHBOARD_REPORTS.items():
-        job(spark, raw_dir).write.parquet(store.table_path(version, name))
-        counts[name] = store.read(version, name).count()
-    store.commit(version, published_star(spark, raw_dir).version, counts)
+    star_version = published_star(spark, raw_dir).version
+    # The reports are planned here, on the published star opened above, and written as
+    # concurrent jobs.
+    written = write_tables(
+        {name: (job(spark, raw_dir), store.table_path(version, name), None) for name, job in DASHBOARD_REPORTS.items()}
+    )
+    counts = {name: df.count() for name, df in written.items()}
+    store.commit(version, star_version, counts)
     rows = [
         F.struct(F.lit(name).alias("report"), F.lit(int(n)).cast("long").alias("row_count"), F.lit(version).alias("version"))
         for name, n in counts.items()
