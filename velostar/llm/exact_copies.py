@@ -19,7 +19,6 @@ from pyspark.sql.window import Window
 from velostar.llm.common import SPACE_RUN, staged
 
 RUN_DDL = "run int, digest binary, n_chars int, keep_id bigint, keep_row bigint, group_size bigint"
-RUN_ORDER = ["run", "digest", "n_chars", F.col("keep_id").asc_nulls_last(), "keep_row"]
 
 
 def text_digest(text: str = "text"):
@@ -31,6 +30,10 @@ def normal_text(text: str = "text"):
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SPACE_RUN, " ")
 
 
+def in_run_order(entries: DataFrame) -> DataFrame:
+    return entries.sortWithinPartitions("run", "digest", "n_chars", F.col("keep_id").asc_nulls_last(), "keep_row")
+
+
 def merge_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One entry per digest from sorted entries: the first, with the group sizes added up."""
     held = None
@@ -52,15 +55,11 @@ def merge_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
     """Merge the runs ``fan_in`` at a time until one is left, spread over digest slices."""
     last_run = entries.agg(F.max("run")).first()[0] or 0
-    runs = entries.sortWithinPartitions(*RUN_ORDER).mapInPandas(merge_neighbours, RUN_DDL)
+    runs = in_run_order(entries).mapInPandas(merge_neighbours, RUN_DDL)
     while last_run > 0:
         last_run //= fan_in
-        runs = (
-            runs.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
-            .repartition("run", "digest")
-            .sortWithinPartitions(*RUN_ORDER)
-            .mapInPandas(merge_neighbours, RUN_DDL)
-        )
+        exchanged = runs.withColumn("run", F.floor(F.col("run") / fan_in).cast("int")).repartition("run", "digest")
+        runs = in_run_order(exchanged).mapInPandas(merge_neighbours, RUN_DDL)
     return runs
 
 
@@ -100,9 +99,9 @@ def exact_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns."""
-    copies = exact_copies(docs, fan_in).where("not kept")
-    gone = copies.where("not doc_id <=> keep_id").select(F.col("doc_id").alias("gone_id"), F.unhex("text_sha256").alias("gone_digest")).distinct()
-    marked = docs.withColumn("_digest", text_digest())
-    stay = marked.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("_digest") == F.col("gone_digest")), "left_anti")
-    once = Window.partitionBy("doc_id", "_digest").orderBy(F.lit(1))
-    return stay.withColumn("_nth", F.row_number().over(once)).where("_nth = 1").drop("_nth", "_digest")
+    key = lambda doc_id, digest: F.concat_ws(":", doc_id, digest)
+    copies = exact_copies(docs, fan_in).where("not kept and not doc_id <=> keep_id")
+    gone = copies.select(key("doc_id", "text_sha256").alias("_key")).distinct()
+    marked = docs.withColumn("_key", key(F.col("doc_id").cast("bigint"), F.lower(F.hex(text_digest()))))
+    once = Window.partitionBy("_key").orderBy("_key")
+    return marked.join(gone, "_key", "left_anti").withColumn("_nth", F.row_number().over(once)).where("_nth = 1").drop("_nth", "_key").select(*docs.columns)
