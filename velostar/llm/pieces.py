@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_PIECES = 1_000_000
+MAX_PIECES = 400_000
+#: Pieces whose ids are looked up at a time, to keep intermediate arrays small.
+GATHERED = 500_000
 
 
 def tokenizer_json(path: str) -> str:
@@ -58,11 +60,15 @@ class PieceIds:
             ids, lengths = self.encode_pieces(fresh)
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
             self.lengths = np.concatenate([self.lengths, lengths])
-        slots = np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
+        slots = np.fromiter(map(self.slots.__getitem__, pieces), np.int32, len(pieces))
         at = slots[found.indices.to_numpy()]
-        starts = np.cumsum(self.lengths) - self.lengths
-        lengths = self.lengths[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        where = np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], lengths)
         n_pieces = pc.list_value_length(split).to_numpy()
-        return self.ids[where], ends[np.concatenate([[0], np.cumsum(n_pieces)])]
+        del split, found, pieces
+        starts = np.cumsum(self.lengths) - self.lengths
+        ends = np.concatenate([[0], np.cumsum(self.lengths[at])])
+        ids = np.empty(ends[-1], np.int32)
+        for first in range(0, len(at), GATHERED):
+            some = at[first : first + GATHERED]
+            own = ends[first : first + len(some) + 1]
+            ids[own[0] : own[-1]] = self.ids[np.arange(own[0], own[-1]) + np.repeat(starts[some] - own[:-1], self.lengths[some])]
+        return ids, ends[np.concatenate([[0], np.cumsum(n_pieces)])]
