@@ -8,14 +8,14 @@ a table of the pieces met so far turns most of the work into lookups.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_PIECES = 400_000
+MAX_PIECES = 800_000
 #: Pieces whose ids are looked up at a time, to keep intermediate arrays small.
 GATHERED = 500_000
 
@@ -34,6 +34,15 @@ def load_tokenizer(json_text: str) -> Tokenizer:
     return tokenizer
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about so much text, or of one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // text_bytes)) + 1
+        for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
+            yield batch.slice(first, last - first)
+
+
 class PieceIds:
     """Ids of texts through a table of pieces, which starts afresh when it holds MAX_PIECES."""
 
@@ -51,7 +60,9 @@ class PieceIds:
         """All ids in a row, and the offsets at which each text begins (and the last ends)."""
         if len(self.slots) > MAX_PIECES:
             self._clear()
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        texts = texts.cast(pa.large_string()).fill_null("")
+        # The vocabulary has lower case only, but special tokens are told apart by case.
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
         found = split.flatten().dictionary_encode()
         pieces = found.dictionary.to_pylist()
         fresh = [piece for piece in pieces if piece not in self.slots]

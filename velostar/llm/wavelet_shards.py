@@ -8,6 +8,7 @@ token stands at a place, how often a token occurs before it, and where it occurs
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from velostar.llm.pieces import PieceIds, load_tokenizer, tokenizer_json
+from velostar.llm.pieces import PieceIds, load_tokenizer, small_batches, tokenizer_json
 from velostar.plans.storage import write_table
 
 SHARD_DDL = "part int, part_start bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, planes array<binary>"
@@ -122,7 +123,7 @@ def piece_ids(json_text: str) -> PieceIds:
         def encode_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
             found = [encoding.ids for encoding in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((id for ids in found for id in ids), np.int32, int(lengths.sum())), lengths
+            return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
 
         PIECES[key] = PieceIds(encode_pieces)
     return PIECES[key]
@@ -139,7 +140,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, path: str, end_id: int, s
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, part_start = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, offsets = piece_ids(json_text.value).encode(batch.column("text"))
             ids = np.insert(ids, offsets[1:], end_id)
             ends = offsets[1:] + np.arange(1, len(offsets))

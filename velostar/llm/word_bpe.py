@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from velostar.llm.pieces import PieceIds, load_tokenizer, tokenizer_json
+from velostar.llm.pieces import PieceIds, load_tokenizer, small_batches, tokenizer_json
 
 NO_MERGE = np.iinfo(np.int64).max
 FIRST_SPECIAL = 0xE000
@@ -171,7 +171,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         key = hash(json_text.value)
         if key not in ENCODERS:
             ENCODERS[key] = PieceIds(PairIndexEncoder(json_text.value).encode_pieces)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, offsets = ENCODERS[key].encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), lists], [*(f.name for f in kept), "ids"])
