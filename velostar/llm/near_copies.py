@@ -28,6 +28,7 @@ SHINGLE = 5
 GROUPS, PARTS = 16, 3
 #: A set leaves the search when at most this share of its signatures has sets of other components.
 OPEN_SHARE = 1 / 3
+LEAST_EQUAL = 14
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,8 +78,9 @@ def sums_by(owner: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
-def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All signatures of the given sets, and the set of each.
+def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All signatures of the given sets, the set of each, and a sketch of each set: four bits for
+    what it has in each partition, for its own band and then for the band below.
 
     A set of size n is in band floor(log2 n). It also has the signatures of the band below if that
     band can hold a set similar to it.
@@ -86,7 +88,7 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
     owner = np.repeat(np.arange(len(sizes)), sizes)
     band = np.frexp(np.maximum(sizes, 1))[1] - 1
     placed = mixed(shingles ^ ODD)
-    all_found, all_owners = [], []
+    all_found, all_owners, sketches = [], [], []
     for below in (0, 1):
         own_band = band - below
         takes_part = (sizes > 0) & (own_band >= 0) & ((below == 0) | (0.75 * sizes < np.exp2(band)))
@@ -94,6 +96,8 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
         part = (placed % parts[owner]).astype(np.int64)
         used = takes_part[owner] & (part < GROUPS * PARTS)
         content = sums_by(owner[used] * GROUPS * PARTS + part[used], shingles[used] | np.uint64(1), len(sizes) * GROUPS * PARTS)
+        nibbles = (mixed(content) & np.uint64(15)).reshape(len(sizes), PARTS, GROUPS) << np.arange(0, 4 * GROUPS, 4, dtype=np.uint64)
+        sketches.append(np.bitwise_or.reduce(nibbles, axis=2))
         content = content.reshape(len(sizes), GROUPS, PARTS)
         for left_out in range(PARTS):
             a, b = content[:, :, (left_out + 1) % PARTS], content[:, :, (left_out + 2) % PARTS]
@@ -104,19 +108,20 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
             all_owners.append(np.nonzero(there)[0])
     owners = np.concatenate(all_owners)
     order = np.argsort(owners, kind="stable")
-    return np.concatenate(all_found)[order], owners[order]
+    return np.concatenate(all_found)[order], owners[order], np.concatenate(sketches, axis=1)
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set: its size, a hash that stands for it (``node``), and its signatures."""
     for batch in batches:
         shingles, sizes = shingle_sets(batch.column("text"))
-        found, owners = signatures(shingles, sizes)
+        found, owners, sketches = signatures(shingles, sizes)
         offsets = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sizes)))])
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int64)))
         node = pa.array(set_hash(shingles, sizes), pa.int64(), mask=sizes == 0)
-        columns = [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()), node, lists]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_shingles", "node", "signatures"])
+        sketch = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * 2 * PARTS, pa.int32()), pa.array(sketches.view(np.int64).reshape(-1)))
+        columns = [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()), node, lists, sketch]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_shingles", "node", "signatures", "sketch"])
 
 
 def set_hash(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -153,6 +158,34 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def equal_partitions(a: Column, b: Column) -> Column:
+    """On how many partitions two sketches, three 64-bit integers each, agree."""
+    equal = F.lit(GROUPS * PARTS)
+    for n in range(PARTS):
+        apart = F.get(a, n).bitwiseXOR(F.get(b, n))
+        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 1))
+        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 2))
+        equal = equal - F.bit_count(apart.bitwiseAND(F.lit(0x1111111111111111)))
+    return equal
+
+
+def promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs that agree on enough partitions to be worth an exact comparison.
+
+    Sets just at the threshold agree on 27 of 48 or more on average, and on fewer than 14 about once
+    in a hundred thousand such pairs; sets that only share a passage mostly agree on fewer.
+    """
+    of = lambda side: nodes.select(F.col("node").alias(side), F.col("band").alias(f"band_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+    own = lambda side: F.slice(f"sketch_{side}", 1, PARTS)
+    below = lambda side: F.slice(f"sketch_{side}", PARTS + 1, PARTS)
+    agreed = (
+        F.when(F.col("band_a") == F.col("band_b"), equal_partitions(own("a"), own("b")))
+        .when(F.col("band_a") == F.col("band_b") + 1, equal_partitions(below("a"), own("b")))
+        .when(F.col("band_b") == F.col("band_a") + 1, equal_partitions(own("a"), below("b")))
+    )
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(agreed >= LEAST_EQUAL).select("a", "b")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets share at least ``percent`` of their union."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -164,7 +197,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * both >= percent * (sizes - both)).select("a", "b").distinct()
 
 
-def linked_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def linked_sets(rows: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Component labels of the sets in ``rows`` (signature, node), or None if no two are similar."""
     total = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n_signatures"))
     links = labels = None
@@ -183,7 +216,8 @@ def linked_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame | N
             return labels
         leaders = open_rows.where(F.col("place") <= n_leaders).select("signature", *[F.col(c).alias(f"leader_{c}") for c in ("node", "label", "place")])
         met = open_rows.join(leaders, "signature").where("place > leader_place and label <> leader_label")
-        found = staged(similar(met.select(F.col("leader_node").alias("a"), F.col("node").alias("b")).distinct(), sets, percent), "links")
+        pairs = promising(met.select(F.col("leader_node").alias("a"), F.col("node").alias("b")).distinct(), nodes)
+        found = staged(similar(pairs, sets, percent), "links")
         links = found if links is None else links.unionByName(found)
         if not found.isEmpty():
             labels = components(links)
@@ -207,14 +241,16 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     group (null only if no row of the group has an id).
     """
     keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), document_key().alias("key"), "text")
-    described = staged(keyed.mapInArrow(describe, "doc_id bigint, key bigint, n_shingles bigint, node bigint, signatures array<bigint>"), "sets")
+    described = staged(keyed.mapInArrow(describe, "doc_id bigint, key bigint, n_shingles bigint, node bigint, signatures array<bigint>, sketch array<bigint>"), "sets")
     distinct_sets = described.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.min_by("signatures", "key").alias("signatures"))
     exploded = distinct_sets.select("node", "key", F.explode("signatures").alias("signature"))
     met = exploded.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("signature")
     shared = staged(exploded.join(met, "signature", "left_semi"), "shared-signatures")
     texts = keyed.join(shared.select("key").distinct(), "key", "left_semi").select("text")
     sets = staged(texts.mapInArrow(list_shingles, "node bigint, shingles array<bigint>"), "shingles")
-    labels = linked_sets(shared.select("signature", "node"), sets, percent)
+    band = F.floor(F.log2("n_shingles") + 1e-9)
+    nodes = described.where("node is not null").select("node", band.alias("band"), "sketch").dropDuplicates(["node"])
+    labels = linked_sets(shared.select("signature", "node"), staged(nodes, "sketches"), sets, percent)
     member = described.select("doc_id", "n_shingles", "node")
     if labels is not None:
         member = member.join(labels, "node", "left").withColumn("node", F.coalesce("label", "node")).drop("label")
