@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostar.operators.keys import latest_per_key
@@ -33,11 +33,21 @@ def clean_order_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, ["sales_order_detail_id"], [F.col("modified_date")]).select(*LINE_COLUMNS)
 
 
-def _line_product(lines: DataFrame):
-    """order_qty x unit_price x (1 - unit_price_discount), exactly, as decimal(38,8)."""
-    factor = (F.lit(1) - F.col("unit_price_discount")).try_cast("decimal(9,4)")
-    price = F.col("unit_price").try_cast("decimal(18,4)")
-    return F.col("order_qty").cast("decimal(10,0)") * (price * factor)
+def _total_differs() -> Column:
+    """Whether line_total is not order_qty x unit_price x (1 - unit_price_discount), to the last digit.
+
+    The product is an exact decimal(38,8); it equals a total of six places when it rounds to it and
+    has no further digits. A discount so far off that the factor needs more than three digits before
+    the point leaves no room for that; those products are compared to twelve significant digits.
+    Whether a value is missing does not count here.
+    """
+    factor = F.lit(1) - F.col("unit_price_discount")
+    gross = F.col("order_qty").cast("decimal(10,0)") * F.col("unit_price")
+    product = gross * factor.try_cast("decimal(7,4)")
+    rounded = product.cast("decimal(38,6)")
+    exact = (F.col("line_total") != rounded) | (product % F.lit("0.000001").cast("decimal(6,6)") != 0)
+    rough = gross.cast("double") * factor.cast("double")
+    return F.when(product.isNotNull(), exact).otherwise(F.abs(F.col("line_total").cast("double") - rough) > F.abs(rough) * 1e-12)
 
 
 def quarantine_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -68,7 +78,7 @@ def quarantine_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:
         ("bad_quantity", F.col("order_qty") < 1),
         (
             "bad_total",
-            F.coalesce(F.col("line_total") != _line_product(lines), F.lit(True)),
+            _total_differs(),
         ),
     ]
 
@@ -90,12 +100,3 @@ def quarantine_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return flagged(headers, "order_headers", "sales_order_id", header_rules).unionByName(
         flagged(lines, "order_lines", "sales_order_detail_id", line_rules)
     )
-
-
-def order_feed_quarantine(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per table, row id and rule: how many raw rows with that id break that rule."""
-    return (
-        quarantine_rows(headers, lines)
-        .groupBy("table_name", "row_id", "rule")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )

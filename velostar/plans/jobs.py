@@ -14,8 +14,8 @@ from velostar.operators import audits as audit_ops
 from velostar.operators import clean, dimensions, facts
 from velostar.operators.keys import insert_missing
 from velostar.plans import forecasts, reports
-from velostar.plans.star import Star, published_star, star_row_counts
-from velostar.plans.storage import VersionedTables, new_version, shared_dir, write_tables
+from velostar.plans.star import STAR_DDL, Sales, Star, published_sales, published_star, star_row_counts
+from velostar.plans.storage import VersionedTables, new_version, shared_dir, write_table, write_tables
 from velostar.sources.raw import Sources
 
 
@@ -30,40 +30,47 @@ def _inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- Loads -----------------------------------------------------------------------------------
 
 
-def build_star(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Publish the star for ``raw_dir`` (if not yet published) and report its row counts."""
-    return star_row_counts(published_star(spark, raw_dir))
+def build_star(spark: SparkSession, raw_dir: str, calendar_end: str | None = None) -> DataFrame:
+    """Publish the star for ``raw_dir`` (if not yet published) and report its row counts.
 
+    The calendar runs to ``calendar_end``, by default the day of the run.
+    """
+    return star_row_counts(published_star(spark, raw_dir, end=calendar_end))
 
-def clean_order_headers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _star(spark, raw_dir).clean_order_headers
 
+def _written(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write a job's table as a new version of its own and read it back."""
+    return write_table(rows, f"{shared_dir(spark)}/velostar/{name}/v={new_version()}", STAR_DDL[name])
 
-def clean_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _star(spark, raw_dir).clean_order_lines
 
+def clean_order_headers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _written(spark, "clean_order_headers", clean.clean_order_headers(Sources(spark, raw_dir).order_headers))
 
-def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _star(spark, raw_dir).dim_date
+
+def clean_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _written(spark, "clean_order_lines", clean.clean_order_lines(Sources(spark, raw_dir).order_lines))
 
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _star(spark, raw_dir).dim_customer
+    src = Sources(spark, raw_dir)
+    customers = dimensions.customer_dim(src.buyers, src.persons, src.email_addresses, src.addresses, src.state_provinces)
+    return _written(spark, "dim_customer", customers)
 
 
 def dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _star(spark, raw_dir).dim_product
+    src = Sources(spark, raw_dir)
+    return _written(spark, "dim_product", dimensions.product_dim(src.products, src.price_history))
 
 
 def dim_employee(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _star(spark, raw_dir).dim_employee
+    return _written(spark, "dim_employee", dimensions.employee_dim(Sources(spark, raw_dir).employees))
 
 
 def fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _star(spark, raw_dir).fact_sales
+    return published_sales(spark, raw_dir).fact_sales
 
 
-def _numbered_grain(star: Star) -> DataFrame:
+def _numbered_grain(star: Star | Sales) -> DataFrame:
     """The published fact's grain rows and ids, with the lowest rep of their orders
     (``order_rep``, NULL if none) recovered from the stored fact."""
     return star.fact_sales.select(
@@ -80,9 +87,9 @@ def _numbered_grain(star: Star) -> DataFrame:
 def fact_sales_legacy_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The fact with representatives assigned the legacy way (by order day, then by fact id
     equal to order id), written as its own table."""
-    star = _star(spark, raw_dir)
+    sales = published_sales(spark, raw_dir)
     legacy = facts.fact_columns(
-        facts.legacy_attribution(_numbered_grain(star), star.clean_order_headers, star.dim_employee)
+        facts.legacy_attribution(_numbered_grain(sales), sales.clean_order_headers, sales.dim_employee)
     )
     path = f"{shared_dir(spark)}/velostar/fact_sales_legacy/v={new_version()}"
     legacy.write.parquet(path)
@@ -129,20 +136,20 @@ def latest_list_price(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def rep_name_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    undefaulted = facts.rep_by_order_undefaulted(_numbered_grain(star), star.dim_employee)
-    return audit_ops.rep_name_lookup(undefaulted, star.dim_employee)
+    sales = published_sales(spark, raw_dir)
+    undefaulted = facts.rep_by_order_undefaulted(_numbered_grain(sales), sales.dim_employee)
+    return audit_ops.rep_name_lookup(undefaulted, sales.dim_employee)
 
 
 def unassigned_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return audit_ops.unassigned_sales(facts.rep_by_order_undefaulted(_numbered_grain(star), star.dim_employee))
+    sales = published_sales(spark, raw_dir)
+    return audit_ops.unassigned_sales(facts.rep_by_order_undefaulted(_numbered_grain(sales), sales.dim_employee))
 
 
 def unassigned_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    legacy = facts.legacy_undefaulted(_numbered_grain(star), star.clean_order_headers, star.dim_employee)
-    return audit_ops.unassigned_orders(star.clean_order_headers, legacy)
+    sales = published_sales(spark, raw_dir)
+    legacy = facts.legacy_undefaulted(_numbered_grain(sales), sales.clean_order_headers, sales.dim_employee)
+    return audit_ops.unassigned_orders(sales.clean_order_headers, legacy)
 
 
 def constraint_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -151,19 +158,18 @@ def constraint_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def audit_order_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return audit_ops.audit_order_totals(star.clean_order_headers, star.clean_order_lines)
+    src = Sources(spark, raw_dir)
+    return audit_ops.audit_order_totals(clean.clean_order_headers(src.order_headers), clean.clean_order_lines(src.order_lines))
 
 
 def orphan_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     src = Sources(spark, raw_dir)
-    star = _star(spark, raw_dir)
-    return audit_ops.orphan_order_lines(star.clean_order_lines, src.order_headers, src.products)
+    return audit_ops.orphan_order_lines(clean.clean_order_lines(src.order_lines), src.order_headers, src.products)
 
 
 def audit_fact_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return audit_ops.audit_fact_reconciliation(star.clean_order_headers, star.clean_order_lines, star.fact_sales)
+    sales = published_sales(spark, raw_dir)
+    return audit_ops.audit_fact_reconciliation(sales.clean_order_headers, sales.clean_order_lines, sales.fact_sales)
 
 
 def order_feed_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -180,8 +186,8 @@ def order_feed_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dates_with_several_reps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
-    return audit_ops.dates_with_several_reps(star.clean_order_headers, star.dim_employee)
+    src = Sources(spark, raw_dir)
+    return audit_ops.dates_with_several_reps(clean.clean_order_headers(src.order_headers), dimensions.employee_dim(src.employees))
 
 
 def fact_rows_outside_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -193,15 +199,15 @@ def fact_rows_outside_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame
 
 def attribution_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue and rows per representative under order-based and legacy attribution."""
-    star = _star(spark, raw_dir)
-    legacy = facts.legacy_attribution(_numbered_grain(star), star.clean_order_headers, star.dim_employee)
+    sales = published_sales(spark, raw_dir)
+    legacy = facts.legacy_attribution(_numbered_grain(sales), sales.clean_order_headers, sales.dim_employee)
 
     def per_rep(fact: DataFrame, revenue: str, rows: str) -> DataFrame:
         return fact.groupBy("SalesRepID").agg(
             F.sum("total_sales_amount").alias(revenue), F.count(F.lit(1)).alias(rows)
         )
 
-    both = per_rep(star.fact_sales, "_or", "_on").join(per_rep(legacy, "_lr", "_ln"), "SalesRepID", "full")
+    both = per_rep(sales.fact_sales, "_or", "_on").join(per_rep(legacy, "_lr", "_ln"), "SalesRepID", "full")
     return both.select(
         "SalesRepID",
         F.coalesce("_or", F.lit(0)).cast("decimal(20,2)").alias("Order_Revenue"),
@@ -251,7 +257,8 @@ def approx_customers_by_location(spark, raw_dir):
 
 
 def inventory_levels(spark, raw_dir):
-    return reports.inventory_levels(_star(spark, raw_dir), _inventory(spark, raw_dir))
+    src = Sources(spark, raw_dir)
+    return reports.inventory_levels(dimensions.product_dim(src.products, src.price_history), src.inventory)
 
 
 def high_turnover_products(spark, raw_dir):
@@ -341,7 +348,7 @@ def revenue_seasonal_forecast(spark, raw_dir):
 def approx_monthly_active_customers(spark: SparkSession, raw_dir: str, rsd: float = 0.02) -> DataFrame:
     """Distinct buying customers per order month (HyperLogLog++, relative standard deviation
     ``rsd``) and the exact number of orders, cancelled orders excluded."""
-    headers = _star(spark, raw_dir).clean_order_headers
+    headers = clean.clean_order_headers(Sources(spark, raw_dir).order_headers)
     return (
         headers.where(F.col("status") != 6)
         .groupBy(F.year("order_date").alias("Year"), F.month("order_date").alias("Month"))
@@ -356,7 +363,7 @@ def approx_monthly_active_customers(spark: SparkSession, raw_dir: str, rsd: floa
 def approx_order_value_quantiles(spark: SparkSession, raw_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of total_due per order month, taken from the
     data (rank error at most 1/accuracy of the month's orders), with the exact order count."""
-    headers = _star(spark, raw_dir).clean_order_headers
+    headers = clean.clean_order_headers(Sources(spark, raw_dir).order_headers)
     return (
         headers.groupBy(F.year("order_date").alias("Year"), F.month("order_date").alias("Month"))
         .agg(

@@ -40,6 +40,14 @@ def _fact_by(star: Star, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _fact_rows(star: Star, keys: Sequence[str]) -> DataFrame:
+    """Single fact rows in the form of :func:`_fact_by`, for key combinations that hardly repeat:
+    summing them first would shuffle nearly the whole fact for nothing."""
+    return star.fact_sales.select(
+        *keys, F.col("total_sales_amount").alias("_amt"), F.col("quantity_sold").alias("_qty"), F.lit(1).alias("_n")
+    )
+
+
 def _totals() -> tuple[Column, Column, Column]:
     """Final sums over pre-aggregated rows: amount decimal(20,2), quantity, fact rows."""
     return (
@@ -89,7 +97,7 @@ def sales_by_product_city_rep(star: Star) -> DataFrame:
     """Sales per product name, customer city and representative (Region is the city)."""
     amt, qty, n = _totals()
     return (
-        _fact_by(star, ["product_key", "customer_key", "SalesRepID", "SalesRepName"])
+        _fact_rows(star, ["product_key", "customer_key", "SalesRepID", "SalesRepName"])
         .join(_products(star), "product_key")
         .join(_customers(star), "customer_key")
         .join(_reps(star).select("SalesRepID"), "SalesRepID")
@@ -264,11 +272,11 @@ def approx_customers_by_location(star: Star, rsd: float = 0.02) -> DataFrame:
 # --- Products and inventory ------------------------------------------------------------------
 
 
-def inventory_levels(star: Star, inventory: DataFrame) -> DataFrame:
+def inventory_levels(products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Stock per location of each product in the product dimension."""
     return (
         _stock(inventory)
-        .join(star.dim_product.select("product_key", "product_name"), "product_key")
+        .join(products.select("product_key", "product_name"), "product_key")
         .select(
             F.col("product_name").alias("Product"),
             F.col("location_id").alias("Location"),
@@ -331,7 +339,7 @@ def country_stock_and_sales(star: Star, inventory: DataFrame) -> DataFrame:
     """
     amt, qty, _ = _totals()
     per_country = (
-        _fact_by(star, ["product_key", "customer_key"])
+        _fact_rows(star, ["product_key", "customer_key"])
         .join(_customers(star).select("customer_key", "country"), "customer_key")
         .groupBy("product_key", "country")
         .agg(F.sum("_amt").alias("_amt"), F.sum("_qty").alias("_qty"))

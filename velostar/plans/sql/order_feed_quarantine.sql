@@ -12,6 +12,6 @@ SELECT table_name, row_id, rule, CAST(count(*) AS BIGINT) AS count FROM (
   SELECT 'order_lines', sales_order_detail_id, 'bad_quantity' FROM order_lines WHERE order_qty < 1
   UNION ALL
   SELECT 'order_lines', sales_order_detail_id, 'bad_total' FROM order_lines
-  WHERE line_total <> CAST(order_qty AS DECIMAL(10,0))
-        * (CAST(unit_price AS DECIMAL(18,4)) * CAST(1 - unit_price_discount AS DECIMAL(9,4)))
+  WHERE CAST(line_total AS DECIMAL(38,8))
+        <> CAST(order_qty AS DECIMAL(6,0)) * CAST(unit_price AS DECIMAL(18,4)) * CAST(1 - unit_price_discount AS DECIMAL(7,4))
 ) GROUP BY 1, 2, 3

@@ -30,9 +30,8 @@ from velostar.sources.schemas import ORDER_HEADERS, ORDER_LINES
 
 log = logging.getLogger(__name__)
 
-# Calendar bounds the star is built with unless told otherwise.
+# First day of the calendar; it runs to the day of the run unless told otherwise.
 CALENDAR_START = "2000-01-01"
-CALENDAR_END = "2025-06-30"
 
 STAR_TABLES = ["dim_date", "dim_customer", "dim_product", "dim_employee", "fact_sales"]
 STAGED_TABLES = ["clean_order_headers", "clean_order_lines"]
@@ -77,35 +76,30 @@ class Star:
         return {name: getattr(self, name) for name in STAR_TABLES}
 
 
-def star_plan(
-    src: Sources,
-    start: str | dt.date = CALENDAR_START,
-    end: str | dt.date = CALENDAR_END,
-    attribution: str = "order",
-) -> Star:
-    """The star as DataFrames, unwritten. ``attribution`` is 'order' or 'legacy'."""
-    spark = src.spark
-    headers = clean.clean_order_headers(src.order_headers)
-    lines = clean.clean_order_lines(src.order_lines)
-    dim_employee = dimensions.employee_dim(src.employees)
-    grain = facts.sales_fact(headers, lines)
+def calendar_end(end: str | dt.date | None) -> dt.date:
+    """The calendar's last day: the given one, or today."""
+    if end is None:
+        return dt.datetime.now(dt.timezone.utc).date()
+    return dt.date.fromisoformat(end) if isinstance(end, str) else end
+
+
+def write_fact(
+    store: VersionedTables, version: str, headers: DataFrame, lines: DataFrame, employees: DataFrame, attribution: str = "order"
+) -> DataFrame:
+    """Build the sales fact from written tables and write it into a version.
+
+    The grain is staged so that numbering it (a range-partition sample, then a checkpoint) reads
+    stored rows instead of running the join and aggregation twice.
+    """
+    grain = write_table(facts.sales_grain(headers, lines), store.table_path(version, "_fact_grain"), GRAIN_DDL)
+    numbered = facts.number_fact(grain)
     if attribution == "order":
-        fact = facts.rep_by_order(grain, dim_employee)
+        fact = facts.rep_by_order(numbered, employees)
     elif attribution == "legacy":
-        fact = facts.legacy_attribution(grain, headers, dim_employee)
+        fact = facts.legacy_attribution(numbered, headers, employees)
     else:
         raise ValueError(f"attribution must be 'order' or 'legacy', not {attribution!r}")
-    return Star(
-        dim_date=dimensions.date_dim(spark, start, end),
-        dim_customer=dimensions.customer_dim(
-            src.buyers, src.persons, src.email_addresses, src.addresses, src.state_provinces
-        ),
-        dim_product=dimensions.product_dim(src.products, src.price_history),
-        dim_employee=dim_employee,
-        fact_sales=facts.fact_columns(fact),
-        clean_order_headers=headers,
-        clean_order_lines=lines,
-    )
+    return write_table(fact, store.table_path(version, "fact_sales"), STAR_DDL["fact_sales"])
 
 
 def build_star(
@@ -113,7 +107,7 @@ def build_star(
     raw_dir: str,
     warehouse: str,
     start: str | dt.date = CALENDAR_START,
-    end: str | dt.date = CALENDAR_END,
+    end: str | dt.date | None = None,
     attribution: str = "order",
     fingerprint: str = "",
 ) -> tuple[str, dict[str, int]]:
@@ -134,7 +128,7 @@ def build_star(
     parts = {
         "clean_order_headers": clean.clean_order_headers(src.order_headers),
         "clean_order_lines": clean.clean_order_lines(src.order_lines),
-        "dim_date": dimensions.date_dim(spark, start, end),
+        "dim_date": dimensions.date_dim(spark, start, calendar_end(end)),
         "dim_customer": dimensions.customer_dim(
             src.buyers, src.persons, src.email_addresses, src.addresses, src.state_provinces
         ),
@@ -146,19 +140,7 @@ def build_star(
     stored_lines = written.pop("clean_order_lines")
     stored = written
 
-    # The grain is staged so that numbering it (a range-partition sample, then a checkpoint)
-    # reads stored rows instead of running the join and aggregation twice.
-    grain = write_table(
-        facts.sales_grain(stored_headers, stored_lines), store.table_path(version, "_fact_grain"), GRAIN_DDL
-    )
-    numbered = facts.number_fact(grain)
-    if attribution == "order":
-        fact = facts.rep_by_order(numbered, stored["dim_employee"])
-    elif attribution == "legacy":
-        fact = facts.legacy_attribution(numbered, stored_headers, stored["dim_employee"])
-    else:
-        raise ValueError(f"attribution must be 'order' or 'legacy', not {attribution!r}")
-    stored["fact_sales"] = write_table(fact, store.table_path(version, "fact_sales"), STAR_DDL["fact_sales"])
+    stored["fact_sales"] = write_fact(store, version, stored_headers, stored_lines, stored["dim_employee"], attribution)
 
     audit_path = store.table_path(version, "_table_audit")
     audits.table_audit(stored).write.parquet(audit_path)
@@ -177,9 +159,10 @@ def build_star(
     return version, counts
 
 
-def star_fingerprint(spark: SparkSession, raw_dir: str, start, end, attribution: str) -> str:
-    paths = [table_path(raw_dir, name) for name in STAR_INPUTS]
-    return inputs_fingerprint(spark, paths, f"{start}|{end}|{attribution}")
+def star_fingerprint(spark: SparkSession, raw_dir: str, attribution: str, inputs: list[str] = STAR_INPUTS) -> str:
+    """Identifies the input files of a load. The calendar is not part of it: a new day does not
+    make the fact old."""
+    return inputs_fingerprint(spark, [table_path(raw_dir, name) for name in inputs], attribution)
 
 
 @dataclass(frozen=True)
@@ -197,25 +180,31 @@ def published_star(
     raw_dir: str,
     warehouse: str | None = None,
     start: str | dt.date = CALENDAR_START,
-    end: str | dt.date = CALENDAR_END,
+    end: str | dt.date | None = None,
     attribution: str = "order",
 ) -> PublishedStar:
     """The committed star built from the current files in ``raw_dir``, built first if needed.
 
-    ``warehouse`` defaults to a folder under the session's shared checkpoint folder.
+    ``warehouse`` defaults to a folder under the session's shared checkpoint folder. The calendar
+    runs to ``end``, by default today, also when the stored version is older. If ``end`` is given
+    and the stored calendar ends on another day, a new version is published.
     """
+    last_day = calendar_end(end)
+    first_day = dt.date.fromisoformat(start) if isinstance(start, str) else start
     root = warehouse or f"{shared_dir(spark)}/velostar/star"
     store = VersionedTables(spark, root)
-    fingerprint = star_fingerprint(spark, raw_dir, start, end, attribution)
-    cache_key = (f"{spark.sparkContext.applicationId}:{id(spark)}", root, fingerprint)
+    fingerprint = star_fingerprint(spark, raw_dir, attribution)
+    cache_key = (f"{spark.sparkContext.applicationId}:{id(spark)}", root, f"{fingerprint}|{start}|{end}|{last_day}")
     if cache_key in _OPENED:
         return _OPENED[cache_key]
     commit = store.latest(fingerprint)
-    if commit is None:
+    if commit is None or end is not None and dict(commit.row_counts)["dim_date"] != (last_day - first_day).days + 1:
         build_star(spark, raw_dir, root, start, end, attribution, fingerprint)
         commit = store.latest(fingerprint)
     version = commit.version
     tables = {name: store.read(version, name, STAR_DDL[name]) for name in STAR_TABLES + STAGED_TABLES}
+    if end is None:
+        tables["dim_date"] = dimensions.date_dim(spark, start, last_day)
     opened = PublishedStar(
         star=Star(**tables),
         version=version,
@@ -226,6 +215,38 @@ def published_star(
     return opened
 
 
+SALES_TABLES = ["clean_order_headers", "clean_order_lines", "dim_employee", "fact_sales"]
+
+
+@dataclass(frozen=True)
+class Sales:
+    """The sales fact with what it is built from; needs the order feeds and employees only."""
+
+    clean_order_headers: DataFrame
+    clean_order_lines: DataFrame
+    dim_employee: DataFrame
+    fact_sales: DataFrame
+
+
+def published_sales(spark: SparkSession, raw_dir: str) -> Sales:
+    """The committed sales fact of the current order files, built first if needed."""
+    store = VersionedTables(spark, f"{shared_dir(spark)}/velostar/sales")
+    fingerprint = star_fingerprint(spark, raw_dir, "order", ["order_headers", "order_lines", "employees"])
+    commit = store.latest(fingerprint)
+    if commit is None:
+        version, src = new_version(), Sources(spark, raw_dir)
+        parts = {
+            "clean_order_headers": clean.clean_order_headers(src.order_headers),
+            "clean_order_lines": clean.clean_order_lines(src.order_lines),
+            "dim_employee": dimensions.employee_dim(src.employees),
+        }
+        written = write_tables({name: (df, store.table_path(version, name), STAR_DDL[name]) for name, df in parts.items()})
+        write_fact(store, version, *written.values())
+        store.commit(version, fingerprint, {})
+        commit = store.latest(fingerprint)
+    return Sales(**{name: store.read(commit.version, name, STAR_DDL[name]) for name in SALES_TABLES})
+
+
 # Published stars already opened in this process, by session, warehouse and input fingerprint.
 # A changed input file changes the fingerprint, so a stale star is never returned.
 _OPENED: dict[tuple[str, str, str], PublishedStar] = {}

@@ -25,11 +25,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
     This is the session's ``spark.checkpoint.dir``, or the folder given to
-    ``SparkContext.setCheckpointDir``.
+    ``SparkContext.setCheckpointDir`` (not the subfolder that Spark makes in it for each context,
+    so that later sessions find the same tables and stream states).
     When neither is set, a folder under the session's ``spark.sql.warehouse.dir`` is made the
     checkpoint folder, since checkpoints and written tables must outlive any one executor.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    own = spark.sparkContext.getCheckpointDir()
+    if not folder and own:
+        folder = own.rstrip("/").rpartition("/")[0]
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_velostar_shared"
         spark.sparkContext.setCheckpointDir(folder)
