@@ -24,11 +24,6 @@ def lower_ascii(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
-def words(text: Column) -> Column:
-    """The words of a text, as an array; none for a null or blank text."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), lambda w: w != "")
-
-
 def lower_words(text: str | None) -> list[bytes]:
     """The words of a text with A-Z lower-cased, in UTF-8 (where both act on ASCII bytes only)."""
     return text.encode().lower().split() if text else []

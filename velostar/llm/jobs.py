@@ -42,10 +42,9 @@ def common_lines_dropped(spark: SparkSession, raw_dir: str, batches: int = 4) ->
 
 def quality_verdicts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Which documents read like those labelled as good, and are neither short nor repetitive."""
-    docs = documents(spark, raw_dir)
+    docs = documents(spark, raw_dir).select("doc_id", "text")
     good = spark.read.parquet(f"{raw_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    trusted = docs.join(good, "doc_id", "left_semi")
-    scored = quality.quality_scores(docs.select("doc_id", "text"), trusted.select("text"))
+    scored = quality.quality_scores(docs, docs.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left"))
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 

@@ -10,60 +10,53 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import SPACES, words
+from velostar.llm.common import SPACE_RUN, SPACES
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
 
+def joined_hashes(hashes: Column, apart: int) -> Column:
+    """Hash each element with the one ``apart`` places on, which doubles the words it stands for."""
+    n = F.greatest(F.size(hashes) - apart, F.lit(0))
+    return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, 1 + apart, n), lambda a, b: F.xxhash64(a, b))
+
+
 def with_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
-    """Add _words, their hashes (_hashes) and the buckets of all words and word pairs (_grams)."""
-    hashes, pairs = F.col("_hashes"), F.greatest(F.size("_hashes") - 1, F.lit(0))
-    bucket = lambda h: F.pmod(h, F.lit(buckets)).cast("int")
+    """Add the hashes of all words (_hashes) and word pairs (_pairs), and their buckets (_grams)."""
+    trimmed = F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACES))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE_RUN))
     return (
-        docs.withColumn("_words", words(F.col("text")))
-        .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-        .withColumn(
-            "_grams",
-            F.concat(
-                F.transform(hashes, bucket),
-                F.zip_with(F.slice(hashes, 1, pairs), F.slice(hashes, 2, pairs), lambda a, b: bucket(F.xxhash64(a, b))),
-            ),
-        )
+        docs.withColumn("_hashes", F.transform(words, lambda w: F.xxhash64(w)))
+        .withColumn("_pairs", joined_hashes(F.col("_hashes"), 1))
+        .withColumn("_grams", F.transform(F.concat("_hashes", "_pairs"), lambda h: F.pmod(h, F.lit(buckets)).cast("int")))
     )
 
 
-def bucket_counts(docs: DataFrame, buckets: int, name: str) -> DataFrame:
-    grams = with_ngrams(docs.select("text"), buckets).select(F.explode("_grams").alias("bucket"))
-    return grams.groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
-
-
-def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[float]:
-    """log(share in trusted text / share in the corpus) per bucket, from all n-grams of both."""
-    counts = (
-        docs.sparkSession.range(buckets)
-        .select(F.col("id").cast("int").alias("bucket"))
-        .join(bucket_counts(docs, buckets, "corpus"), "bucket", "left")
-        .join(bucket_counts(trusted, buckets, "trusted"), "bucket", "left")
-        .select("bucket", *[(F.coalesce(n, F.lit(0)) + 1).alias(n) for n in ("corpus", "trusted")])
-    ).toPandas().sort_values("bucket")
-    shares = counts[["corpus", "trusted"]] / counts[["corpus", "trusted"]].sum()
-    return [float(x) for x in (shares["trusted"] / shares["corpus"]).map(math.log)]
+def bucket_weights(sample: DataFrame, buckets: int) -> list[float]:
+    """log(share in trusted text / share in the corpus) per bucket, from all n-grams of ``sample``."""
+    grams = with_ngrams(sample.select("text", F.coalesce("trusted", F.lit(False)).cast("int").alias("trusted")), buckets)
+    found = grams.select("trusted", F.explode("_grams").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.sum("trusted").alias("trusted"))
+    corpus, trusted = [1] * buckets, [1] * buckets
+    for row in found.collect():
+        corpus[row["bucket"]] += row["corpus"]
+        trusted[row["bucket"]] += row["trusted"]
+    scale = sum(corpus) / sum(trusted)
+    return [math.log(scale * t / c) for t, c in zip(trusted, corpus)]
 
 
 def with_text_counts(docs: DataFrame) -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words to documents with _words.
+    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words to documents with _pairs.
 
     A line repeats when it holds a word and equals an earlier line. A word repeats when it lies in
     an eight-word window that the text holds at least twice, the first time included.
     """
     text = F.coalesce("text", F.lit(""))
     full_lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    last = F.size("_hashes") - WINDOW + 1
-    windows = F.transform(F.sequence(F.lit(1), last), lambda at: F.xxhash64(F.slice("_hashes", at, WINDOW)))
+    windows = joined_hashes(joined_hashes(F.col("_pairs"), 2), 4)
     placed = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
     same = lambda x, i, j: F.coalesce(x["h"] == F.get("_placed", j)["h"], F.lit(False))
     twice = F.filter("_placed", lambda x, i: same(x, i, i - 1) | same(x, i, i + 1))
@@ -74,32 +67,33 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
         lambda sofar: sofar["n"],
     )
     return (
-        docs.withColumn("n_words", F.size("_words").cast("bigint"))
+        docs.withColumn("n_words", F.size("_hashes").cast("bigint"))
         .withColumn("word_chars", F.char_length(F.translate(text, SPACES, "")).cast("bigint"))
         .withColumn("n_symbols", (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("bigint"))
         .withColumn("_lines", full_lines)
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"))
-        .withColumn("_windows", F.when(last > 1, windows))
+        .withColumn("_windows", windows)
         .withColumn("_placed", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed))
         .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint"))
         .drop("_lines", "_windows", "_placed")
     )
 
 
-def quality_scores(docs: DataFrame, trusted: DataFrame, threshold: float = -0.05, buckets: int = 10_000) -> DataFrame:
+def quality_scores(docs: DataFrame, sample: DataFrame, threshold: float = -0.05, buckets: int = 10_000) -> DataFrame:
     """Score every document by how much its n-grams resemble trusted text, and decide what stays.
 
-    ``docs`` and ``trusted`` have a text column; null texts have no words. Adds the counts of
+    ``docs`` has a text column; ``sample`` has the texts to learn from and says which are ``trusted``
+    (null: not). Null texts have no words. Adds the counts of
     :func:`with_text_counts`, ``score`` (mean log likelihood ratio per n-gram, 0 without words),
     ``base_failed`` (fewer than 20 words, or more than 30% of them in repeated passages) and
     ``kept`` to the columns of ``docs``, replacing columns of those names. Rows are never dropped.
     """
-    weights = F.split(F.lit(",".join(f"{w:.9g}" for w in bucket_weights(docs, trusted, buckets))), ",").cast("array<double>")
+    weights = F.split(F.lit(",".join(f"{w:.9g}" for w in bucket_weights(sample, buckets))), ",").cast("array<double>")
     total = F.aggregate("_grams", F.lit(0.0), lambda sofar, gram: sofar + F.get(weights, gram))
     counted = with_text_counts(with_ngrams(docs, buckets))
     return (
         counted.withColumn("score", total / F.greatest(F.size("_grams"), F.lit(1)))
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .drop("_words", "_hashes", "_grams")
+        .drop("_hashes", "_pairs", "_grams")
     )
