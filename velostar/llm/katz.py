@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm.common import staged
+from velostar.llm.pieces import small_batches
 
 MAX_WORDS = 1 << 20
 MAX_PAIRS = 1 << 20
@@ -76,7 +77,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
         found = split.flatten().dictionary_encode()
         known = found.dictionary.to_numpy(zero_copy_only=False)
         hashes = (pd.util.hash_array(known, categorize=False) >> np.uint64(2)).astype(np.int64) if len(known) else np.empty(0, np.int64)
@@ -150,7 +151,7 @@ def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words = Words.of(batch.column("text"))
             counts = np.bincount(words.at, minlength=len(words.hashes))
             yield pa.RecordBatch.from_arrays([pa.array(words.hashes[counts > 0]), pa.array(counts[counts > 0])], ["word", "n"])
@@ -189,7 +190,7 @@ def count_ngrams(docs: DataFrame, model: Katz) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, _, hashes = sent.value.tokens(Words.of(batch.column("text")))
             keys, counts = np.unique(np.concatenate([sent.value.keys(ids), hashes[ids == sent.value.rare] | WORD_BIT]), return_counts=True)
             for part, rows in by_part(sent.value.parts(keys)):
@@ -320,7 +321,7 @@ def score(docs: DataFrame, flag: str, model: Katz, ngrams: DataFrame) -> DataFra
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         schema = pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("texts", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("flags", pa.list_(pa.bool_())), ("sums", pa.binary())])
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(small_batches(batches)):
             chunk = TaskContext.get().partitionId() << 24 | number
             ids, text_of, hashes = model.tokens(Words.of(batch.column("text")))
             size, rare = batch.num_rows, ids == model.rare

@@ -42,7 +42,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all texts in a row, sorted within each text, and each text's
     number of them. A text of fewer than five words has its whole sequence as one shingle."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     found = split.flatten().dictionary_encode()
     known = found.dictionary.to_numpy(zero_copy_only=False)
     hashes = pd.util.hash_array(known, categorize=False) if len(known) else np.empty(0, np.uint64)

@@ -34,7 +34,7 @@ def load_tokenizer(json_text: str) -> Tokenizer:
     return tokenizer
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text_bytes: int = 12 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about so much text, or of one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
@@ -60,7 +60,7 @@ class PieceIds:
         """All ids in a row, and the offsets at which each text begins (and the last ends)."""
         if len(self.slots) > MAX_PIECES:
             self._clear()
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = texts.fill_null("")
         # The vocabulary has lower case only, but special tokens are told apart by case.
         split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
         found = split.flatten().dictionary_encode()
