@@ -5,9 +5,10 @@ holds about one of its shingles. Partitions come in groups of three; a signature
 in two partitions of a group, so a group gives three. Two sets that differ in few shingles agree on
 most partitions, and so share many signatures; only sets that share one are compared.
 
-Links form components. A signature's sets are compared with one of them, its leader, not with each
-other: those that link are done, since a component needs no further links inside, and the others
-meet further leaders in the next rounds, until each signature's sets are of one component.
+Links form components, which need no further links inside. So the sets of a signature are first linked
+each with its most similar one and with a common leader; then all those still in different components
+are compared. A signature's sets are dealt over blocks of bounded size, and tasks compare blocks. A
+sketch of each set tells how far two of them differ at least; the pairs it leaves are compared exactly.
 """
 
 from __future__ import annotations
@@ -20,15 +21,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from velostar.llm.common import staged
 
 SHINGLE = 5
 GROUPS, PARTS = 16, 3
-#: A set leaves the search when at most this share of its signatures has sets of other components.
-OPEN_SHARE = 1 / 3
-LEAST_EQUAL = 14
+#: Bits of a sketch. Sets of more than 2^(FULL_BAND + 1) shingles enter it with a sample of their shingles.
+SKETCH_BITS, FULL_BAND = 1024, 8
+#: Sets of one signature that a task takes together, on average.
+BLOCK = 512
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,9 +79,9 @@ def sums_by(owner: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
-def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All signatures of the given sets, the set of each, and a sketch of each set: four bits for
-    what it has in each partition, for its own band and then for the band below.
+def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+    """The signatures of the given sets, the set of each, and the sketches of all sets; each for the
+    sets' own size bands and for the bands below.
 
     A set of size n is in band floor(log2 n). It also has the signatures of the band below if that
     band can hold a set similar to it.
@@ -96,32 +97,50 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
         part = (placed % parts[owner]).astype(np.int64)
         used = takes_part[owner] & (part < GROUPS * PARTS)
         content = sums_by(owner[used] * GROUPS * PARTS + part[used], shingles[used] | np.uint64(1), len(sizes) * GROUPS * PARTS)
-        nibbles = (mixed(content) & np.uint64(15)).reshape(len(sizes), PARTS, GROUPS) << np.arange(0, 4 * GROUPS, 4, dtype=np.uint64)
-        sketches.append(np.bitwise_or.reduce(nibbles, axis=2))
         content = content.reshape(len(sizes), GROUPS, PARTS)
+        found, owners = [], []
         for left_out in range(PARTS):
             a, b = content[:, :, (left_out + 1) % PARTS], content[:, :, (left_out + 2) % PARTS]
             label = np.arange(GROUPS, dtype=np.uint64) * np.uint64(PARTS) + np.uint64(left_out)
-            found = mixed(mixed(mixed(a) + b) + label[None, :] + (own_band.astype(np.uint64) << np.uint64(32))[:, None])
+            signature = mixed(mixed(mixed(a) + b) + label[None, :] + (own_band.astype(np.uint64) << np.uint64(32))[:, None])
             there = (a != 0) | (b != 0)
-            all_found.append(found[there])
-            all_owners.append(np.nonzero(there)[0])
-    owners = np.concatenate(all_owners)
-    order = np.argsort(owners, kind="stable")
-    return np.concatenate(all_found)[order], owners[order], np.concatenate(sketches, axis=1)
+            found.append(signature[there])
+            owners.append(np.nonzero(there)[0])
+        owners = np.concatenate(owners)
+        order = np.argsort(owners, kind="stable")
+        all_found.append(np.concatenate(found)[order])
+        all_owners.append(owners[order])
+        sketches.append(parity_sketches(shingles, owner, np.maximum(own_band - FULL_BAND, 0), len(sizes)))
+    return all_found, all_owners, sketches
+
+
+def parity_sketches(shingles: np.ndarray, owner: np.ndarray, halvings: np.ndarray, size: int) -> np.ndarray:
+    """Per set, whether an odd number of its shingles falls on each of SKETCH_BITS places.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles. ``halvings`` says how
+    many times a set's shingles are halved by hash before.
+    """
+    place = mixed(shingles + (ODD << np.uint64(1)))
+    sampled = (place >> np.uint64(32)) & ((np.uint64(1) << halvings.astype(np.uint64)) - np.uint64(1))[owner] == 0
+    on = np.zeros(size * SKETCH_BITS, np.uint8)
+    np.add.at(on, owner[sampled] * SKETCH_BITS + (place[sampled] % np.uint64(SKETCH_BITS)).astype(np.int64), np.uint8(1))
+    return np.packbits(on & 1).reshape(size, SKETCH_BITS // 8)
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set: its size, a hash that stands for it (``node``), and its signatures."""
+    """Each document's set: its size, a hash that stands for it (``node``), signatures and sketches."""
     for batch in batches:
         shingles, sizes = shingle_sets(batch.column("text"))
-        found, owners, sketches = signatures(shingles, sizes)
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sizes)))])
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int64)))
-        node = pa.array(set_hash(shingles, sizes), pa.int64(), mask=sizes == 0)
-        sketch = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * 2 * PARTS, pa.int32()), pa.array(sketches.view(np.int64).reshape(-1)))
-        columns = [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()), node, lists, sketch]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_shingles", "node", "signatures", "sketch"])
+        columns = [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64())]
+        columns.append(pa.array(set_hash(shingles, sizes), pa.int64(), mask=sizes == 0))
+        for found, owners, sketches in zip(*signatures(shingles, sizes)):
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sizes)))])
+            columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int64))))
+            columns.append(pa.array([sketch.tobytes() for sketch in sketches], pa.binary()))
+        yield pa.RecordBatch.from_arrays(columns, [column.split()[0] for column in DESCRIBED.split(", ")])
+
+
+DESCRIBED = "doc_id bigint, key bigint, n_shingles bigint, node bigint, own array<bigint>, own_sketch binary, below array<bigint>, below_sketch binary"
 
 
 def set_hash(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -158,32 +177,59 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def equal_partitions(a: Column, b: Column) -> Column:
-    """On how many partitions two sketches, three 64-bit integers each, agree."""
-    equal = F.lit(GROUPS * PARTS)
-    for n in range(PARTS):
-        apart = F.get(a, n).bitwiseXOR(F.get(b, n))
-        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 1))
-        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, 2))
-        equal = equal - F.bit_count(apart.bitwiseAND(F.lit(0x1111111111111111)))
-    return equal
-
-
-def promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs that agree on enough partitions to be worth an exact comparison.
-
-    Sets just at the threshold agree on 27 of 48 or more on average, and on fewer than 14 about once
-    in a hundred thousand such pairs; sets that only share a passage mostly agree on fewer.
-    """
-    of = lambda side: nodes.select(F.col("node").alias(side), F.col("band").alias(f"band_{side}"), F.col("sketch").alias(f"sketch_{side}"))
-    own = lambda side: F.slice(f"sketch_{side}", 1, PARTS)
-    below = lambda side: F.slice(f"sketch_{side}", PARTS + 1, PARTS)
-    agreed = (
-        F.when(F.col("band_a") == F.col("band_b"), equal_partitions(own("a"), own("b")))
-        .when(F.col("band_a") == F.col("band_b") + 1, equal_partitions(below("a"), own("b")))
-        .when(F.col("band_b") == F.col("band_a") + 1, equal_partitions(own("a"), below("b")))
-    )
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(agreed >= LEAST_EQUAL).select("a", "b")
+def close_pairs(rows: pa.Table, percent: int, every: bool) -> pa.RecordBatch:
+    """Pairs of sets in ``rows`` with equal keys and different labels that may be similar by their
+    sketches: all of them, or each set's closest and its pair with the first set of the key."""
+    key, node, label, size, halvings, block, other = (rows[c].to_numpy() for c in ("key", "node", "label", "n_shingles", "halvings", "block", "other"))
+    sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(key), -1)
+    first = np.searchsorted(key, key)
+    closest, least = np.full(len(key), -1), np.full(len(key), SKETCH_BITS + 1)
+    left, right = [], []
+    a, apart = np.arange(len(key)), 0
+    while True:
+        apart += 1
+        a = a[a + apart < len(key)]
+        a = a[key[a] == key[a + apart]]
+        if not len(a):
+            break
+        compared = label[a] != label[a + apart]
+        if every:
+            compared &= (block[a] == other[a]) | (block[a] != block[a + apart])
+        one = a[compared]
+        two = one + apart
+        differ = np.bitwise_count(sketch[one] ^ sketch[two]).sum(axis=1, dtype=np.int64)
+        most = (size[one] + size[two]) * (100 - percent) / (100 + percent) * np.exp2(-halvings[one])
+        # A sample may hold more of the difference than its share: allow for six standard deviations.
+        near = differ <= most + np.where(halvings[one] > 0, 6 * np.sqrt(most) + 6, 1e-6)
+        one, two, differ = one[near], two[near], differ[near]
+        taken = every | (first[two] == one)
+        left.append(one[taken])
+        right.append(two[taken])
+        closer = differ < least[two]
+        closest[two[closer]], least[two[closer]] = one[closer], differ[closer]
+    if not every:
+        right.append(np.flatnonzero(closest >= 0))
+        left.append(closest[right[-1]])
+    pairs = [node[np.concatenate(side)] if side else node[:0] for side in (left, right)]
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(*pairs)), pa.array(np.maximum(*pairs))], ["a", "b"])
+
+
+def compare_blocks(rows: DataFrame, percent: int, every: bool) -> DataFrame:
+    """The :func:`close_pairs` of ``rows``, brought together by key."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            table = pa.Table.from_batches([*held, batch])
+            if len(table):
+                key = table["key"].to_numpy()
+                whole = int(np.searchsorted(key, key[-1]))  # the last key may go on in the next batch
+                yield close_pairs(table.slice(0, whole), percent, every)
+                held = table.slice(whole).to_batches()
+        if held:
+            yield close_pairs(pa.Table.from_batches(held), percent, every)
+
+    return rows.repartition("key").sortWithinPartitions("key", "node").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -198,31 +244,30 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def linked_sets(rows: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Component labels of the sets in ``rows`` (signature, node), or None if no two are similar."""
-    total = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n_signatures"))
+    """Component labels of the sets in ``rows`` (signature, node, is_below), or None if no two are similar."""
     links = labels = None
-    n_leaders = 1
-    while True:
+    for every in (False, True):
         own = F.col("node") if labels is None else F.coalesce("label", "node")
-        labelled = (rows if labels is None else rows.join(labels, "node", "left")).select("signature", "node", own.alias("label"))
-        mixed_up = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        open_rows = labelled.join(mixed_up.select("signature"), "signature", "left_semi")
-        if n_leaders > 1:
-            busy = open_rows.groupBy("node").agg(F.count(F.lit(1)).alias("n_open")).join(total, "node")
-            open_rows = open_rows.join(busy.where(F.col("n_open") > OPEN_SHARE * F.col("n_signatures")).select("node"), "node", "left_semi")
-        place = F.row_number().over(Window.partitionBy("signature").orderBy("node"))
-        open_rows = staged(open_rows.withColumn("place", place), "open-signatures")
-        if open_rows.isEmpty():
-            return labels
-        leaders = open_rows.where(F.col("place") <= n_leaders).select("signature", *[F.col(c).alias(f"leader_{c}") for c in ("node", "label", "place")])
-        met = open_rows.join(leaders, "signature").where("place > leader_place and label <> leader_label")
-        pairs = promising(met.select(F.col("leader_node").alias("a"), F.col("node").alias("b")).distinct(), nodes)
-        found = staged(similar(pairs, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
+        labelled = (rows if labels is None else rows.join(labels, "node", "left")).withColumn("label", own)
+        counted = labelled.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("leader"), F.min("label").alias("low"), F.max("label").alias("high"))
+        unsettled = counted.where("low <> high").select("signature", "leader", F.ceil(F.col("n") / BLOCK).cast("int").alias("n_blocks"))
+        block = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
+        all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+        dealt = labelled.join(unsettled, "signature").withColumn("block", block)
+        met = all_blocks if every else F.when(F.col("node") == F.col("leader"), all_blocks).otherwise(F.array("block"))
+        dealt = dealt.withColumn("other", F.explode(met))
+        places = [F.least("block", "other"), F.greatest("block", "other")] if every else ["other"]
+        band = F.floor(F.log2("n_shingles") + 1e-9).cast("int") - F.col("is_below").cast("int")
+        compared = dealt.join(nodes, "node").select(
+            F.xxhash64("signature", *places).alias("key"), "node", "label", "n_shingles", "block", "other",
+            F.greatest(band - FULL_BAND, F.lit(0)).alias("halvings"),
+            F.when(F.col("is_below"), F.col("below_sketch")).otherwise(F.col("own_sketch")).alias("sketch"),
+        )
+        found = staged(similar(compare_blocks(compared, percent, every), sets, percent), "links")
         if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
             labels = components(links)
-        rows = open_rows.where(F.col("place") > n_leaders).select("signature", "node")
-        n_leaders *= 8
+    return labels
 
 
 def document_key() -> Column:
@@ -241,16 +286,18 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     group (null only if no row of the group has an id).
     """
     keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), document_key().alias("key"), "text")
-    described = staged(keyed.mapInArrow(describe, "doc_id bigint, key bigint, n_shingles bigint, node bigint, signatures array<bigint>, sketch array<bigint>"), "sets")
-    distinct_sets = described.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.min_by("signatures", "key").alias("signatures"))
-    exploded = distinct_sets.select("node", "key", F.explode("signatures").alias("signature"))
+    described = staged(keyed.mapInArrow(describe, DESCRIBED), "sets")
+    distinct_sets = described.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.min_by(F.struct("own", "below"), "key").alias("of"))
+    marked = lambda column, is_below: F.transform(column, lambda s: F.struct(s.alias("signature"), F.lit(is_below).alias("is_below")))
+    all_signatures = F.explode(F.concat(marked("of.own", False), marked("of.below", True)))
+    exploded = distinct_sets.select("node", "key", all_signatures.alias("s")).select("node", "key", "s.*")
     met = exploded.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("signature")
     shared = staged(exploded.join(met, "signature", "left_semi"), "shared-signatures")
-    texts = keyed.join(shared.select("key").distinct(), "key", "left_semi").select("text")
+    keys = shared.select("key").distinct()
+    texts = keyed.join(keys, "key", "left_semi").select("text")
     sets = staged(texts.mapInArrow(list_shingles, "node bigint, shingles array<bigint>"), "shingles")
-    band = F.floor(F.log2("n_shingles") + 1e-9)
-    nodes = described.where("node is not null").select("node", band.alias("band"), "sketch").dropDuplicates(["node"])
-    labels = linked_sets(shared.select("signature", "node"), staged(nodes, "sketches"), sets, percent)
+    nodes = described.join(keys, "key", "left_semi").select("node", "n_shingles", "own_sketch", "below_sketch").dropDuplicates(["node"])
+    labels = linked_sets(shared.select("signature", "node", "is_below"), staged(nodes, "sketches"), sets, percent)
     member = described.select("doc_id", "n_shingles", "node")
     if labels is not None:
         member = member.join(labels, "node", "left").withColumn("node", F.coalesce("label", "node")).drop("label")
