@@ -22,6 +22,8 @@ from velostar.llm.pieces import PieceIds, load_tokenizer, small_batches, tokeniz
 
 NO_MERGE = np.iinfo(np.int64).max
 FIRST_SPECIAL = 0xE000
+#: Text encoded at a time: a task's arrays take about forty times as much memory.
+BATCH_BYTES = 4 << 20
 #: English letters, then perhaps punctuation: two words at most, whose bytes stand for themselves.
 PLAIN = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
 
@@ -171,7 +173,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         key = hash(json_text.value)
         if key not in ENCODERS:
             ENCODERS[key] = PieceIds(PairIndexEncoder(json_text.value).encode_pieces)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             ids, offsets = ENCODERS[key].encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), lists], [*(f.name for f in kept), "ids"])
