@@ -22,7 +22,7 @@ from velostar.llm.pieces import PieceIds, load_tokenizer, small_batches, tokeniz
 
 NO_MERGE = np.iinfo(np.int64).max
 FIRST_SPECIAL = 0xE000
-#: Text encoded at a time: a task's arrays take about forty times as much memory.
+#: Text encoded at a time: a task's arrays take about twenty times as much memory.
 BATCH_BYTES = 4 << 20
 #: English letters, then perhaps punctuation: two words at most, whose bytes stand for themselves.
 PLAIN = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
