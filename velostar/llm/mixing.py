@@ -83,8 +83,19 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_docs:
     return mixed.select("doc_id", "source", "block", "slot", (F.col("slot") * block_docs + nth % block_docs).alias("position"))
 
 
-def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """The rows and columns of ``docs``, in files that follow each other in the mixture's order."""
-    places = staged(mix(docs, weights).groupBy("doc_id").agg(F.min("position").alias("_position")), "mixture")
-    placed = docs.join(places.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
-    return placed.repartitionByRange("_position").sortWithinPartitions("_position").select(*[docs[c] for c in docs.columns])
+def with_positions(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+    """The rows of ``docs`` with their ``position`` in the mixture; a column of that name is replaced.
+
+    Rows with the same doc_id get the first of their positions.
+    """
+    docs = docs.drop("position")
+    places = staged(mix(docs, weights).groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("position")), "mixture")
+    return docs.join(places, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")), "left").drop("_id")
+
+
+def in_mixed_order(docs: DataFrame) -> DataFrame:
+    """Rows that have a ``position``, dealt so that the files written from them follow each other in its order.
+
+    Readers may take files in another order, so the column stays.
+    """
+    return docs.repartitionByRange("position").sortWithinPartitions("position")
