@@ -3,7 +3,7 @@
 Each source's documents are cut into blocks, and every block has a release time and a deadline that
 follow from the source's weight: of a source that should fill a quarter of the corpus, one block is
 due in every four slots. Taking the earliest deadline among the released blocks keeps each source
-within one block of its due share at any time (proportionate fair scheduling).
+within one block of its due share at any time, as long as it has blocks (proportionate fair scheduling).
 """
 
 from __future__ import annotations
@@ -50,37 +50,57 @@ def schedule(slots: Mapping[str, int]) -> dict[str, list[int]]:
     return taken
 
 
-def source_weights(docs: DataFrame, exponent: float) -> dict[str, float]:
-    """Weights in proportion to a power of the number of documents; one row per source is fetched."""
-    counts = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).count().collect()
-    return {row["source"]: float(row["count"]) ** exponent for row in counts}
+def slot_of(block: int, places: list[int], period: int) -> int:
+    return block // len(places) * period + places[block % len(places)]
 
 
-def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_docs: int = 32, period: int = 1000) -> DataFrame:
+def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_docs: int = 32, period: int = 1000, repeat: bool = False) -> DataFrame:
     """Give every row of ``docs`` (doc_id, source) its place in the mixture.
 
-    ``weights`` are relative and must name all sources; by default they follow the square root of
-    the sources' sizes, so that large sources dominate less. A null source counts as the empty name.
-    Documents of a source come in a random order that is the same in every run. No row is dropped or
-    repeated: when a source runs out, its slots stay empty and the others go on.
+    By default the weights are the sources' sizes, and each source's blocks are spread evenly from
+    the first slot to the last, so that the shares hold to the end and all sources end together.
 
-    Returns doc_id, source, block (number within the source), slot and position, which sorts the
-    mixture and has gaps where a block was not full. Other columns are ignored.
+    Other ``weights`` are relative and must name all sources. As no row is dropped, they hold only
+    until the first source runs out; its slots then stay empty and the others go on. With ``repeat``,
+    finished sources start again until each has been placed once, and the weights hold throughout; the
+    column ``repeat`` numbers the passes from 0.
+
+    A null source counts as the empty name. Documents of a source come in a random order that is the
+    same in every run. Returns doc_id, source, block (number within the source), slot and position,
+    which sorts the mixture and has gaps where a block was not full. Other columns are ignored.
     """
-    weights = source_weights(docs, 0.5) if weights is None else dict(weights)
     keys = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"))
     keys = keys.withColumn("_order", F.xxhash64("source", "doc_id"))
     numbered = surrogate_keys(keys, ["source", "_order", "doc_id"], "_n")
-    first = numbered.groupBy("source").agg(F.min("_n").alias("_first"))
-    slots = quotas(weights, max(period, 10 * len(weights))) if weights else {}
-    rows = [(source, sum(slots.values()), places) for source, places in schedule(slots).items()]
-    plan = docs.sparkSession.createDataFrame(rows, "source string, period bigint, slots array<bigint>")
-    placed = numbered.join(F.broadcast(first.join(plan, "source", "left")), "source")
-    nth, size = F.col("_n") - F.col("_first"), F.size("slots")
-    block = F.floor(nth / block_docs)
-    slot = F.floor(block / size) * F.col("period") + F.get("slots", (block % size).cast("int"))
-    mixed = placed.withColumn("block", block).withColumn("slot", F.when(F.col("slots").isNotNull(), slot).otherwise(F.raise_error(F.concat(F.lit("no weight for source "), "source"))))
-    return mixed.select("doc_id", "source", "block", "slot", (F.col("slot") * block_docs + nth % block_docs).alias("position"))
+    found = numbered.groupBy("source").agg(F.min("_n").alias("first"), F.count(F.lit(1)).alias("size")).orderBy("source").collect()
+    sizes = {row["source"]: row["size"] for row in found}
+    if weights is not None and (missing := sorted(sizes.keys() - weights.keys())):
+        raise ValueError(f"no weight for sources {missing}")
+    shares = dict(sizes if weights is None else weights)
+    places = schedule(quotas(shares, max(period, 10 * len(shares)))) if shares else {}
+    whole = sum(map(len, places.values()))
+    blocks = {source: -(-size // block_docs) for source, size in sizes.items()}
+    periods = max((-(-blocks[source] // len(places[source])) for source in sizes), default=0)
+    last = max((slot_of(blocks[source] - 1, places[source], whole) for source in sizes), default=0)
+    plan = []
+    for nth, row in enumerate(found):
+        source, size = row["source"], row["size"]
+        #: The blocks that a source has room for; sources begin at different parts of their first gap.
+        room = periods * len(places[source]) if weights is None else blocks[source]
+        begin = int(room * ((nth + 0.5) * 0.618034 % 1)) if weights is None else 0
+        again = periods * len(places[source]) * block_docs if repeat and weights is not None else 0
+        plan.append((source, row["first"], size, blocks[source], room, begin, again, places[source]))
+    columns = "source string, first bigint, size bigint, blocks bigint, room bigint, begin bigint, again bigint, slots array<bigint>"
+    placed = numbered.join(F.broadcast(docs.sparkSession.createDataFrame(plan, columns)), "source").withColumn("_nth", F.col("_n") - F.col("first"))
+    if repeat:
+        passes = F.greatest(F.lit(0), F.expr("(again - 1 - _nth) div size"))
+        placed = placed.withColumn("repeat", F.explode(F.sequence(F.lit(0).cast("bigint"), passes))).withColumn("_nth", F.col("_nth") + F.col("repeat") * F.col("size"))
+    placed = placed.withColumn("block", F.floor(F.col("_nth") / block_docs)).withColumn("_at", F.expr("(block * room + begin) div blocks"))
+    slot = F.expr(f"_at div size(slots) * {whole} + get(slots, cast(_at % size(slots) as int))")
+    mixed = placed.withColumn("slot", slot).withColumn("position", F.col("slot") * block_docs + F.col("_nth") % block_docs)
+    if repeat and weights is not None:
+        mixed = mixed.where(F.col("slot") <= last)
+    return mixed.select("doc_id", "source", "block", "slot", "position", *["repeat"] * repeat)
 
 
 def with_positions(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
