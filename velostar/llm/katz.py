@@ -2,24 +2,25 @@
 
 Word pairs seen in training get their Good-Turing discounted share; the rest of a context's
 probability goes to the other words in proportion to their own, with a weight that makes the whole
-sum to one. The most frequent words, up to a fixed number, make up the vocabulary. All others share
-one class in word pairs, within which each has its own probability, as do words never seen.
+sum to one. Every word seen in training has its own pairs, however rare it is.
 
 Counts are kept in partitioned tables. A text is scored where its counts are: the most frequent
-pairs, up to a fixed number, travel with the tasks; all others go to the partition of the table that
-holds them, packed into one array per batch of texts and partition.
+words and pairs, up to a fixed number, travel with the tasks; all others go to the partition of the
+table that holds them, packed into one array per batch of texts and partition. How many travel
+changes the cost, not the scores. Rare words, those that do not travel, are known by their hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +30,14 @@ from velostar.llm.pieces import small_batches
 MAX_WORDS = 1 << 20
 MAX_PAIRS = 1 << 20
 PART_TOKENS = 1_500_000
+#: Text taken at a time, to keep a worker's arrays small.
+BATCH_BYTES = 4 << 20
 DISCOUNTED = 5
 ADDED = 0.1
 SHIFT = 21
-#: Keys of single words outside the vocabulary have the highest bit that a signed integer leaves.
+#: Keys of rare words have the highest bit that a signed integer leaves; pairs with one have the next, too.
 WORD_BIT = 1 << 62
+PAIR_BIT = 1 << 61
 
 
 def mixed(keys: np.ndarray) -> np.ndarray:
@@ -41,6 +45,13 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(20)
 
 
+def rare_pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of pairs in which one word or both are rare, from the words' own keys or ids."""
+    both = context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)
+    both = (both ^ (both >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((both ^ (both >> np.uint64(29))) >> np.uint64(3)).astype(np.int64) | WORD_BIT | PAIR_BIT
+
+
 def pack(values: np.ndarray) -> bytes:
     """Integers byte by byte, the highest bytes of all first, which compresses well."""
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
@@ -80,7 +91,7 @@ class Words:
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
         found = split.flatten().dictionary_encode()
         known = found.dictionary.to_numpy(zero_copy_only=False)
-        hashes = (pd.util.hash_array(known, categorize=False) >> np.uint64(2)).astype(np.int64) if len(known) else np.empty(0, np.int64)
+        hashes = (pd.util.hash_array(known, categorize=False) >> np.uint64(3)).astype(np.int64) if len(known) else np.empty(0, np.int64)
         text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
         at = found.indices.to_numpy()
         full = (known != "")[at] if len(known) else np.empty(0, bool)
@@ -89,7 +100,7 @@ class Words:
 
 @dataclass
 class Katz:
-    """What tasks need to know of the model: the vocabulary, contexts and most frequent pairs."""
+    """What tasks need to know of the model: the most frequent words, as contexts too, and pairs."""
 
     n_tokens: int
     n_distinct: int
@@ -121,9 +132,16 @@ class Katz:
         hashes[is_word] = words.hashes[words.at]
         return ids, np.repeat(np.arange(len(words.n_words)), words.n_words + 1), hashes
 
-    def keys(self, ids: np.ndarray) -> np.ndarray:
-        """The pair that each token ends; a text begins after the end of another."""
-        return np.concatenate([[self.end], ids[:-1]])[: len(ids)] << SHIFT | ids
+    def contexts(self, ids: np.ndarray) -> np.ndarray:
+        """What stands before each token; a text begins after the end of another."""
+        return np.concatenate([[self.end], ids[:-1]])[: len(ids)]
+
+    def rare_pairs(self, ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which tokens end a pair with a rare word, and both words of these: ids, or keys if rare."""
+        words = np.where(ids == self.rare, hashes | WORD_BIT, ids)
+        contexts = self.contexts(words)
+        where = (words >= WORD_BIT) | (contexts >= WORD_BIT)
+        return where, contexts[where], words[where]
 
     def parts(self, keys: np.ndarray) -> np.ndarray:
         """The table partition of each key. Pairs of a context lie together, unless it is so frequent
@@ -142,6 +160,16 @@ class Katz:
         return np.where(seen, np.log10(np.where(seen, kept, 1)) - self.word_chance[word], self.backoff[context])
 
 
+@contextmanager
+def sent_along(model: Katz, df: DataFrame) -> Iterator[Broadcast]:
+    """The model as tasks read it. Its copies on the executors' disks go when the steps inside are done."""
+    sent = df.sparkSession.sparkContext.broadcast(model)
+    try:
+        yield sent
+    finally:
+        sent.destroy()
+
+
 def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(parts, kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
@@ -151,7 +179,7 @@ def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             words = Words.of(batch.column("text"))
             counts = np.bincount(words.at, minlength=len(words.hashes))
             yield pa.RecordBatch.from_arrays([pa.array(words.hashes[counts > 0]), pa.array(counts[counts > 0])], ["word", "n"])
@@ -185,14 +213,14 @@ def fetched(rows: DataFrame, names: list[str]) -> list[np.ndarray]:
     return [column[order] for column in columns]
 
 
-def count_ngrams(docs: DataFrame, model: Katz) -> DataFrame:
-    """Counts of all word pairs, and of single words outside the vocabulary, one row per partition."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
+def count_ngrams(docs: DataFrame, sent: Broadcast) -> DataFrame:
+    """Counts of pairs of frequent words, and of single rare words, one row per partition."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             ids, _, hashes = sent.value.tokens(Words.of(batch.column("text")))
-            keys, counts = np.unique(np.concatenate([sent.value.keys(ids), hashes[ids == sent.value.rare] | WORD_BIT]), return_counts=True)
+            rare, contexts = ids == sent.value.rare, sent.value.contexts(ids)
+            pairs = (contexts << SHIFT | ids)[~rare & (contexts != sent.value.rare)]
+            keys, counts = np.unique(np.concatenate([pairs, hashes[rare] | WORD_BIT]), return_counts=True)
             for part, rows in by_part(sent.value.parts(keys)):
                 packed = [[part], [pack_sorted(keys[rows])], [pack(counts[rows].astype(np.int64))]]
                 yield pa.RecordBatch.from_arrays([pa.array(packed[0], pa.int32()), pa.array(packed[1]), pa.array(packed[2])], ["part", "keys", "counts"])
@@ -249,10 +277,8 @@ def good_turing(sizes: dict[int, int]) -> np.ndarray:
     return found if (found > 0).all() and (found[1:] < 1).all() else plain
 
 
-def context_sums(ngrams: DataFrame, model: Katz) -> DataFrame:
+def context_sums(ngrams: DataFrame, sent: Broadcast, discounts: np.ndarray) -> DataFrame:
     """For each context its count, the discounted count, and the chances of the words seen after it."""
-    sent = ngrams.sparkSession.sparkContext.broadcast(model)
-
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed_keys, packed_counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
@@ -262,7 +288,7 @@ def context_sums(ngrams: DataFrame, model: Katz) -> DataFrame:
                     continue
                 context = keys >> SHIFT
                 first = np.flatnonzero(np.diff(context, prepend=-1))
-                kept = counts * sent.value.discounts[np.where(counts > DISCOUNTED, 0, counts)]
+                kept = counts * discounts[np.where(counts > DISCOUNTED, 0, counts)]
                 seen = 10 ** sent.value.word_chance[keys & (1 << SHIFT) - 1]
                 columns = [context[first], *[np.add.reduceat(values, first) for values in (counts, kept, seen)]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["context", "n", "kept", "seen"])
@@ -271,8 +297,8 @@ def context_sums(ngrams: DataFrame, model: Katz) -> DataFrame:
     return rows.groupBy("context").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("seen").alias("seen"))
 
 
-def set_contexts(model: Katz, context: np.ndarray, n: np.ndarray, kept: np.ndarray, seen: np.ndarray) -> None:
-    """Give each context the factor for its seen pairs and the backoff weight for all other words.
+def context_weights(n: np.ndarray, kept: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each context the factor for its seen pairs, and log10 of the backoff weight for all other words.
 
     A context without discounted pairs leaves nothing for other words; it is then treated as if it
     had been seen once more, with a new word. If no other word is left, the seen ones get it all.
@@ -282,8 +308,70 @@ def set_contexts(model: Katz, context: np.ndarray, n: np.ndarray, kept: np.ndarr
     nobody_left = 1 - seen < 1e-9
     whole = np.where(nobody_left, kept, whole)
     rest = np.where(nobody_left, 1.0, (1 - kept / whole) / np.where(nobody_left, 1.0, 1 - seen))
-    model.shares, model.backoff = np.ones(model.end + 1), np.zeros(model.end + 1)
-    model.shares[context], model.backoff[context] = 1 / whole, np.log10(rest)
+    return 1 / whole, np.log10(rest)
+
+
+def count_rare_pairs(docs: DataFrame, sent: Broadcast, words: DataFrame, whole: float) -> DataFrame:
+    """Pairs with a rare word: context and word (ids, or keys if rare), n, and the word's own chance."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, BATCH_BYTES):
+            ids, _, hashes = sent.value.tokens(Words.of(batch.column("text")))
+            _, contexts, words = sent.value.rare_pairs(ids, hashes)
+            chance = 10 ** sent.value.word_chance[np.where(words < WORD_BIT, words, sent.value.rare)]
+            yield pa.RecordBatch.from_arrays([pa.array(contexts), pa.array(words), pa.array(chance)], ["context", "word", "chance"])
+
+    pairs = docs.select("text").mapInArrow(count, "context bigint, word bigint, chance double")
+    pairs = staged(pairs.groupBy("context", "word").agg(F.count(F.lit(1)).alias("n"), F.first("chance").alias("chance")), "rare-pairs")
+    own = words.select(F.col("word").bitwiseOR(F.lit(WORD_BIT)).alias("word"), ((F.col("n") + ADDED) / whole).alias("chance"))
+    is_rare = F.col("word") >= WORD_BIT
+    return staged(pairs.where(~is_rare).unionByName(pairs.where(is_rare).drop("chance").join(own, "word")), "rare-pair-chances")
+
+
+def rare_context_sums(pairs: DataFrame, discounts: np.ndarray) -> DataFrame:
+    """What context_sums gives, from pairs with a rare word."""
+    factor = F.get(F.array(*map(F.lit, discounts.tolist())), F.when(F.col("n") > DISCOUNTED, 0).otherwise(F.col("n")).cast("int"))
+    return pairs.groupBy("context").agg(F.sum("n").alias("n"), F.sum(F.col("n") * factor).alias("kept"), F.sum("chance").alias("seen"))
+
+
+def rare_values(pairs: DataFrame, sent: Broadcast, discounts: np.ndarray) -> DataFrame:
+    """What rare words add to log10 of a text's chance, one row per partition.
+
+    The key of a rare word has the backoff weight for what follows it. The key of a pair has what its
+    own chance is above that of the backoff, so a pair that is not there needs no value.
+    """
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            share, backoff = context_weights(*(batch.column(name).to_numpy() for name in ("n", "kept", "seen")))
+            yield pa.RecordBatch.from_arrays([batch.column("context"), pa.array(share), pa.array(backoff)], ["context", "share", "backoff"])
+
+    def rows(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(sent.value.parts(keys)), pa.array(keys), pa.array(values)], ["part", "key", "value"])
+
+    def of_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield rows(batch.column("context").to_numpy(), batch.column("backoff").to_numpy())
+
+    def of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, n, chance, share, backoff = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("context", "word", "n", "chance", "share", "backoff"))
+            frequent = context < WORD_BIT
+            at = np.where(frequent, context, 0)
+            share, backoff = np.where(frequent, sent.value.shares[at], share), np.where(frequent, sent.value.backoff[at], backoff)
+            kept = discounts[np.where(n > DISCOUNTED, 0, n)] * n * share
+            yield rows(rare_pair_keys(context, word), np.log10(kept) - np.log10(chance) - backoff)
+
+    def packed(rows: pa.Table) -> pa.Table:
+        keys, values = rows.column("key").to_numpy(), rows.column("value").to_numpy()
+        order = np.argsort(keys)
+        return pa.table({"part": rows.column("part")[:1], "keys": [pack_sorted(keys[order])], "counts": [pack(values[order])]})
+
+    is_rare = F.col("context") >= WORD_BIT
+    weights = "context bigint, share double, backoff double"
+    contexts = staged(rare_context_sums(pairs.where(is_rare), discounts).mapInArrow(weigh, weights), "rare-contexts")
+    none = F.lit(None).cast("double")
+    full = pairs.where(is_rare).join(contexts, "context").unionByName(pairs.where(~is_rare).withColumns({"share": none, "backoff": none}))
+    values = "part int, key bigint, value double"
+    return contexts.mapInArrow(of_contexts, values).unionByName(full.mapInArrow(of_pairs, values)).groupBy("part").applyInArrow(packed, "part int, keys binary, counts binary")
 
 
 def train(docs: DataFrame) -> tuple[Katz, DataFrame]:
@@ -295,14 +383,28 @@ def train(docs: DataFrame) -> tuple[Katz, DataFrame]:
     hashes, counts = fetched(words.where(F.col("n") >= F.lit(least)), ["word", "n"])
     n_tokens = totals["n"] + n_texts
     model = Katz(n_tokens, totals["distinct"] + (n_texts > 0), n_texts, hashes, counts, 8 + n_tokens // PART_TOKENS)
-    ngrams = staged(count_ngrams(docs, model), "ngram-counts")
-    sizes = count_sizes(ngrams)
-    model.discounts = good_turing({row["n"]: row["rows"] for row in sizes.where(F.col("n") <= DISCOUNTED + 1).collect()})
-    bits = lambda name: F.expr(f"cast({name} * 1e12 as bigint)").alias(name)
-    contexts, n, kept, seen = fetched(context_sums(ngrams, model).select("context", "n", F.round(F.col("kept") * 1e6).cast("bigint").alias("kept"), bits("seen")), ["context", "n", "kept", "seen"])
-    set_contexts(model, contexts, n, kept / 1e6, seen / 1e12)
+    with sent_along(model, docs) as sent:
+        ngrams = staged(count_ngrams(docs, sent), "ngram-counts")
+        pairs = count_rare_pairs(docs, sent, words, model.whole) if totals["distinct"] > len(hashes) else None
+        sizes = all_sizes = staged(count_sizes(ngrams), "pair-sizes")
+        if pairs is not None:
+            all_sizes = sizes.unionByName(pairs.groupBy("n").agg(F.count(F.lit(1)).alias("rows"))).groupBy("n").agg(F.sum("rows").alias("rows"))
+        model.discounts = good_turing({row["n"]: row["rows"] for row in all_sizes.where(F.col("n") <= DISCOUNTED + 1).collect()})
+        sums = context_sums(ngrams, sent, model.discounts)
+        if pairs is not None:
+            rare = rare_context_sums(pairs.where(F.col("context") < WORD_BIT), model.discounts)
+            sums = sums.unionByName(rare).groupBy("context").agg(*[F.sum(name).alias(name) for name in ("n", "kept", "seen")])
+        bits = lambda name: F.expr(f"cast({name} * 1e12 as bigint)").alias(name)
+        contexts, n, kept, seen = fetched(sums.select("context", "n", F.round(F.col("kept") * 1e6).cast("bigint").alias("kept"), bits("seen")), ["context", "n", "kept", "seen"])
+    model.shares, model.backoff = np.ones(model.end + 1), np.zeros(model.end + 1)
+    model.shares[contexts], model.backoff[contexts] = context_weights(n, kept / 1e6, seen / 1e12)
+    table = ngrams.withColumn("is_value", F.lit(False))
+    if pairs is not None:
+        with sent_along(model, docs) as sent:
+            values = staged(rare_values(pairs, sent, model.discounts), "rare-values")
+        table = table.unionByName(values.withColumn("is_value", F.lit(True)))
     model.pairs, model.pair_counts = fetched(pair_rows(ngrams, most_frequent(sizes, MAX_PAIRS)), ["key", "n"])
-    return model, ngrams
+    return model, table
 
 
 SENT = "part int, chunk bigint, keys binary, texts binary, doc_ids array<bigint>, flags array<boolean>, sums binary"
@@ -321,19 +423,24 @@ def score(docs: DataFrame, flag: str, model: Katz, ngrams: DataFrame) -> DataFra
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         schema = pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("texts", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("flags", pa.list_(pa.bool_())), ("sums", pa.binary())])
-        for number, batch in enumerate(small_batches(batches)):
+        for number, batch in enumerate(small_batches(batches, BATCH_BYTES)):
             chunk = TaskContext.get().partitionId() << 24 | number
             ids, text_of, hashes = model.tokens(Words.of(batch.column("text")))
             size, rare = batch.num_rows, ids == model.rare
-            keys = model.keys(ids)
+            contexts = model.contexts(ids)
+            keys = contexts << SHIFT | ids
+            in_rare, *rare_words = model.rare_pairs(ids, hashes)
             at, frequent = find(model.pairs, keys)
             add = lambda where, values=None: np.bincount(text_of[where], values, size)
             sums = [add(slice(None)), add(~rare), add(~rare, model.word_chance[ids[~rare]])]
             sums.append(add(frequent, model.rise(keys[frequent], model.pair_counts[at[frequent]])))
+            after_frequent = in_rare & (contexts != model.rare)
+            sums[3] = sums[3] + add(after_frequent, model.backoff[contexts[after_frequent]])
             row = [[-1 - chunk % (1 << 30)], [chunk], [None], [None], [batch.column("doc_id").to_pylist()], [batch.column(flag).to_pylist()], [np.array(sums, float).tobytes()]]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(row, schema)], schema=schema)
-            keys = np.concatenate([keys[~frequent], hashes[rare] | WORD_BIT])
-            texts = np.concatenate([text_of[~frequent], text_of[rare]]).astype(np.int32)
+            others = ~frequent & ~in_rare
+            keys = np.concatenate([keys[others], hashes[rare] | WORD_BIT, rare_pair_keys(*rare_words)])
+            texts = np.concatenate([text_of[others], text_of[rare], text_of[in_rare]]).astype(np.int32)
             order = np.argsort(keys, kind="stable")
             keys, texts = keys[order], texts[order]
             for part, rows in by_part(model.parts(keys)):
@@ -343,8 +450,13 @@ def score(docs: DataFrame, flag: str, model: Katz, ngrams: DataFrame) -> DataFra
     def add_counts(wanted: pa.Table, table: pa.Table) -> pa.Table:
         """Sums per text of what a partition's counts say; rows about the texts pass through."""
         model, out = sent.value, []
-        known = unpack_sorted(table.column("keys")[0].as_py()) if table.num_rows else np.empty(0, np.int64)
-        counts = unpack(table.column("counts")[0].as_py(), np.int64) if table.num_rows else known
+        known = counts = valued = np.empty(0, np.int64)
+        values = np.empty(0)
+        for row in table.to_pylist():
+            if row["is_value"]:
+                valued, values = unpack_sorted(row["keys"]), unpack(row["counts"], np.float64)
+            else:
+                known, counts = unpack_sorted(row["keys"]), unpack(row["counts"], np.int64)
         for row in wanted.to_pylist():
             if row["keys"] is None:
                 out.append({name: row[name] for name in ("chunk", "doc_ids", "flags", "texts", "sums")})
@@ -353,12 +465,11 @@ def score(docs: DataFrame, flag: str, model: Katz, ngrams: DataFrame) -> DataFra
             at, found = find(known, keys)
             n = np.where(found, counts[at] if len(counts) else 0, 0)
             touched, text = np.unique(texts, return_inverse=True)
-            single = keys >= WORD_BIT
+            single, pair = (keys >= WORD_BIT) & (keys < WORD_BIT | PAIR_BIT), keys < WORD_BIT
             add = lambda where, values: np.bincount(text[where], values, len(touched))
             sums = [np.zeros(len(touched)), add(single, (n[single] > 0).astype(float)), add(single, np.log10((n[single] + ADDED) / model.whole))]
-            gain = model.rise(keys[~single], n[~single])
-            #: In a pair, a word outside the vocabulary stands for its class.
-            sums.append(add(~single, gain))
+            at, found = find(valued, keys)
+            sums.append(add(pair, model.rise(keys[pair], n[pair])) + add(found, values[at[found]]))
             out.append({"chunk": row["chunk"], "doc_ids": None, "flags": None, "texts": pack(touched), "sums": np.array(sums).astype(np.float32).tobytes()})
         kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary()]
         return pa.Table.from_pylist(out, pa.schema(list(zip(["chunk", "doc_ids", "flags", "texts", "sums"], kinds))))
