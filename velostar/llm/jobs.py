@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm import exact_copies, katz, line_runs, mixing, near_copies, quality, secret_scan, toxicity, wavelet_shards, word_bpe
+from velostar.llm import exact_copies, katz, line_runs, mixing, near_copies, periodic, quality, secret_scan, toxicity, wavelet_shards, word_bpe
 from velostar.llm.common import crc32_of_id
 from velostar.plans.storage import shared_dir
 
@@ -112,3 +112,20 @@ def language_model_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     docs = documents(spark, raw_dir).select("doc_id", "text", (crc32_of_id(F.col("doc_id")) % 10 == 0).alias("held_out"))
     model, ngrams = katz.train(docs.where("not held_out").select("text"))
     return katz.score(docs, "held_out", model, ngrams).withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
+
+
+def periodic_runs_found(docs: DataFrame) -> DataFrame:
+    """How many periodic passages each document has, the longest, and digests of all of them and of the
+    text without their repetitions."""
+    found = periodic.with_periodic_runs(docs.select("doc_id", "text"))
+    # The longest run; of equally long ones the first, then the one with the smallest period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *[F.col(f"longest.{name}").alias(name) for name in ("start", "length", "period")],
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

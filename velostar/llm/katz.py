@@ -24,8 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import staged
-from velostar.llm.pieces import small_batches
+from velostar.llm.common import small_batches, staged
 
 MAX_WORDS = 1 << 20
 MAX_PAIRS = 1 << 20

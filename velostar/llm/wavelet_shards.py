@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from velostar.llm.pieces import PieceIds, load_tokenizer, small_batches, tokenizer_json
+from velostar.llm.common import small_batches
+from velostar.llm.pieces import PieceIds, load_tokenizer, tokenizer_json
 from velostar.plans.storage import write_table
 
 SHARD_DDL = "part int, part_start bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, planes array<binary>"

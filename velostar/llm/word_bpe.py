@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from velostar.llm.pieces import PieceIds, load_tokenizer, small_batches, tokenizer_json
+from velostar.llm.common import small_batches
+from velostar.llm.pieces import PieceIds, load_tokenizer, tokenizer_json
 
 NO_MERGE = np.iinfo(np.int64).max
 FIRST_SPECIAL = 0xE000
