@@ -119,3 +119,74 @@ def base_scores(docs, buckets=10):
     total = sum(counts.values())
     chance = lambda t: math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1)))
     return [(d, held_out[d], len(own), sum(counts[t] > 0 for t in own), total, sum(map(chance, own))) for d, own in tokens]
+
+
+def value_text(value):
+    return "-" if value is None else f"{len(str(value).encode())}:{value}"
+
+
+def hash_tree(leaves, arity=16):
+    """All levels of a tree, each a list of digests."""
+    levels = [leaves]
+    while len(levels[-1]) > 1:
+        below = levels[-1]
+        levels.append([sha("".join(below[i : i + arity])) for i in range(0, len(below), arity)])
+    return levels
+
+
+def manifest(rows, now):
+    """Leaf, subroot, root, proof digest and folded root of each row (doc_id, source, ...); ``now`` has its present row."""
+    by_source = defaultdict(list)
+    for row in sorted(rows):
+        by_source[row[1]].append(row)
+    names = sorted(by_source, key=lambda name: (name is not None, (name or "").encode()))
+    leaf = lambda row: sha("".join(map(value_text, row)))
+    trees = [hash_tree([leaf(row) for row in by_source[name]]) for name in names]
+    top = hash_tree([tree[-1][0] for tree in trees])
+    found = []
+    for nth, (name, tree) in enumerate(zip(names, trees)):
+        for i, row in enumerate(by_source[name]):
+            folded, proof = leaf(now[row[0]]), ""
+            for levels, index in ((tree, i), (top, nth)):
+                for level in levels[:-1]:
+                    run = level[index - index % 16 : index - index % 16 + 16]
+                    left, right = "".join(run[: index % 16]), "".join(run[index % 16 + 1 :])
+                    folded, proof, index = sha(left + folded + right), proof + left + right, index // 16
+            found.append((row[0], leaf(row), tree[-1][0], top[-1][0], sha(proof), folded, folded == top[-1][0]))
+    return found
+
+
+def periodic_runs(ws, min_words=6, min_periods=4):
+    """All (start, length, period), by trying every period at every place."""
+    found = []
+    for period in range(1, len(ws) // min_periods + 1):
+        start = 0
+        while start + period < len(ws):
+            end = start
+            while end + period < len(ws) and ws[end] == ws[end + period]:
+                end += 1
+            length = end - start + period
+            # A multiple of a smaller period is no period of its own.
+            inside = any(s <= start and start + length <= s + n and period % p == 0 for s, n, p in found)
+            if end > start and length >= max(min_words, min_periods * period) and not inside:
+                found.append((start, length, period))
+            start = end if end > start else start + 1
+    return sorted(found)
+
+
+def without_repetitions(ws, runs):
+    gone = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return " ".join(w for i, w in enumerate(ws) if i not in gone)
+
+
+def chats(turns):
+    """Digests of the turns and of the assistant's texts of each conversation of (conv_id, turn, role, text)."""
+    by_chat = defaultdict(list)
+    for conv_id, turn, role, text in sorted(turns, key=str):
+        by_chat[conv_id].append((turn, role or "", text or ""))
+    found = []
+    for conv_id, own in by_chat.items():
+        own.sort(key=lambda t: (t[0] is not None, t[0] or 0))
+        learnt = "".join(text for _, role, text in own if role == "assistant")
+        found.append((conv_id, len(own), sha("".join(f"{role}\n{text}\n" for _, role, text in own)), len(learnt), sha(learnt)))
+    return found
