@@ -15,13 +15,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from velostar.plans import jobs
+from velostar.plans import analyses, jobs
 from velostar.streaming import orders as streams
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (jobs, streams):
+    for module in (jobs, analyses, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = inspect.signature(fn).parameters
             required = [p for p, v in params.items() if v.default is inspect.Parameter.empty]

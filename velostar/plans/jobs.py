@@ -19,8 +19,9 @@ from velostar.plans.storage import VersionedTables, new_version, shared_dir, wri
 from velostar.sources.raw import Sources
 
 
-def _star(spark: SparkSession, raw_dir: str) -> Star:
-    return published_star(spark, raw_dir).star
+def _star(spark: SparkSession, raw_dir: str, calendar_end: str | None = None) -> Star:
+    """The published star; its calendar runs to ``calendar_end``, by default the day of the run."""
+    return published_star(spark, raw_dir, end=calendar_end).star
 
 
 def _inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -190,8 +191,8 @@ def dates_with_several_reps(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audit_ops.dates_with_several_reps(clean.clean_order_headers(src.order_headers), dimensions.employee_dim(src.employees))
 
 
-def fact_rows_outside_dimensions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    star = _star(spark, raw_dir)
+def fact_rows_outside_dimensions(spark: SparkSession, raw_dir: str, calendar_end: str | None = None) -> DataFrame:
+    star = _star(spark, raw_dir, calendar_end)
     return audit_ops.fact_rows_outside_dimensions(
         star.fact_sales, star.dim_customer, star.dim_product, star.dim_employee, star.dim_date
     )
@@ -309,40 +310,40 @@ def rep_sales_by_country(spark, raw_dir):
     return reports.rep_sales_by_country(_star(spark, raw_dir))
 
 
-def rep_monthly_trend(spark, raw_dir):
-    return reports.rep_monthly_trend(_star(spark, raw_dir))
+def rep_monthly_trend(spark, raw_dir, calendar_end=None):
+    return reports.rep_monthly_trend(_star(spark, raw_dir, calendar_end))
 
 
-def yearly_revenue(spark, raw_dir):
-    return reports.yearly_revenue(_star(spark, raw_dir))
+def yearly_revenue(spark, raw_dir, calendar_end=None):
+    return reports.yearly_revenue(_star(spark, raw_dir, calendar_end))
 
 
-def quarterly_revenue(spark, raw_dir):
-    return reports.quarterly_revenue(_star(spark, raw_dir))
+def quarterly_revenue(spark, raw_dir, calendar_end=None):
+    return reports.quarterly_revenue(_star(spark, raw_dir, calendar_end))
 
 
-def monthly_revenue(spark, raw_dir):
-    return reports.monthly_revenue(_star(spark, raw_dir))
+def monthly_revenue(spark, raw_dir, calendar_end=None):
+    return reports.monthly_revenue(_star(spark, raw_dir, calendar_end))
 
 
-def peak_months(spark, raw_dir):
-    return reports.peak_months(_star(spark, raw_dir))
+def peak_months(spark, raw_dir, calendar_end=None):
+    return reports.peak_months(_star(spark, raw_dir, calendar_end))
 
 
-def revenue_history(spark, raw_dir):
-    return reports.revenue_history(_star(spark, raw_dir))
+def revenue_history(spark, raw_dir, calendar_end=None):
+    return reports.revenue_history(_star(spark, raw_dir, calendar_end))
 
 
-def revenue_moving_average(spark, raw_dir):
-    return forecasts.revenue_moving_average(reports.monthly_revenue(_star(spark, raw_dir)))
+def revenue_moving_average(spark, raw_dir, calendar_end=None):
+    return forecasts.revenue_moving_average(reports.monthly_revenue(_star(spark, raw_dir, calendar_end)))
 
 
-def revenue_forecast_linear(spark, raw_dir):
-    return forecasts.revenue_forecast_linear(reports.monthly_revenue(_star(spark, raw_dir)))
+def revenue_forecast_linear(spark, raw_dir, calendar_end=None):
+    return forecasts.revenue_forecast_linear(reports.monthly_revenue(_star(spark, raw_dir, calendar_end)))
 
 
-def revenue_seasonal_forecast(spark, raw_dir):
-    return forecasts.revenue_seasonal_forecast(reports.monthly_revenue(_star(spark, raw_dir)))
+def revenue_seasonal_forecast(spark, raw_dir, calendar_end=None):
+    return forecasts.revenue_seasonal_forecast(reports.monthly_revenue(_star(spark, raw_dir, calendar_end)))
 
 
 def approx_monthly_active_customers(spark: SparkSession, raw_dir: str, rsd: float = 0.02) -> DataFrame:

@@ -84,9 +84,15 @@ def calendar_end(end: str | dt.date | None) -> dt.date:
 
 
 def write_fact(
-    store: VersionedTables, version: str, headers: DataFrame, lines: DataFrame, employees: DataFrame, attribution: str = "order"
+    store: VersionedTables,
+    version: str,
+    headers: DataFrame,
+    lines: DataFrame,
+    employees: DataFrame,
+    attribution: str = "order",
+    ddl: str = STAR_DDL["fact_sales"],
 ) -> DataFrame:
-    """Build the sales fact from written tables and write it into a version.
+    """Build the sales fact from written tables and write it into a version, with the columns of ``ddl``.
 
     The grain is staged so that numbering it (a range-partition sample, then a checkpoint) reads
     stored rows instead of running the join and aggregation twice.
@@ -99,7 +105,7 @@ def write_fact(
         fact = facts.legacy_attribution(numbered, headers, employees)
     else:
         raise ValueError(f"attribution must be 'order' or 'legacy', not {attribution!r}")
-    return write_table(fact, store.table_path(version, "fact_sales"), STAR_DDL["fact_sales"])
+    return write_table(fact, store.table_path(version, "fact_sales"), ddl)
 
 
 def build_star(
@@ -122,12 +128,18 @@ def build_star(
     store = VersionedTables(spark, warehouse)
     version = new_version()
     src = Sources(spark, raw_dir)
+    # A fact that was published alone from the same feeds is copied instead of built again.
+    sales_print = fingerprint and attribution == "order" and sales_fingerprint(spark, raw_dir)
+    sales = store.latest(sales_print) if sales_print else None
+    feeds = {
+        "clean_order_headers": lambda: clean.clean_order_headers(src.order_headers),
+        "clean_order_lines": lambda: clean.clean_order_lines(src.order_lines),
+    }
 
     # The cleaned feeds and the dimensions do not depend on one another: they are written as
     # concurrent jobs.
     parts = {
-        "clean_order_headers": clean.clean_order_headers(src.order_headers),
-        "clean_order_lines": clean.clean_order_lines(src.order_lines),
+        **{name: store.read(sales.version, name, STAR_DDL[name]) if sales else cleaned() for name, cleaned in feeds.items()},
         "dim_date": dimensions.date_dim(spark, start, calendar_end(end)),
         "dim_customer": dimensions.customer_dim(
             src.buyers, src.persons, src.email_addresses, src.addresses, src.state_provinces
@@ -140,7 +152,11 @@ def build_star(
     stored_lines = written.pop("clean_order_lines")
     stored = written
 
-    stored["fact_sales"] = write_fact(store, version, stored_headers, stored_lines, stored["dim_employee"], attribution)
+    if sales:
+        fact = store.read(sales.version, "fact_sales", STAR_DDL["fact_sales"])
+        stored["fact_sales"] = write_table(fact, store.table_path(version, "fact_sales"), STAR_DDL["fact_sales"])
+    else:
+        stored["fact_sales"] = write_fact(store, version, stored_headers, stored_lines, stored["dim_employee"], attribution)
 
     audit_path = store.table_path(version, "_table_audit")
     audits.table_audit(stored).write.parquet(audit_path)
@@ -156,6 +172,8 @@ def build_star(
             log.warning("star %s: %s %s has %d violations", version, row.table_name, row.rule, row.violations)
 
     store.commit(version, fingerprint, counts)
+    if sales_print and not sales:
+        store.commit(version, sales_print, counts)
     return version, counts
 
 
@@ -165,6 +183,11 @@ def star_fingerprint(spark: SparkSession, raw_dir: str, attribution: str, inputs
     return inputs_fingerprint(spark, [table_path(raw_dir, name) for name in inputs], attribution)
 
 
+def sales_fingerprint(spark: SparkSession, raw_dir: str) -> str:
+    """Identifies the input files that the sales fact alone is built from."""
+    return star_fingerprint(spark, raw_dir, "order sales", ["order_headers", "order_lines", "employees"])
+
+
 @dataclass(frozen=True)
 class PublishedStar:
     """A committed star version, read back from the warehouse."""
@@ -186,8 +209,8 @@ def published_star(
     """The committed star built from the current files in ``raw_dir``, built first if needed.
 
     ``warehouse`` defaults to a folder under the session's shared checkpoint folder. The calendar
-    runs to ``end``, by default today, also when the stored version is older. If ``end`` is given
-    and the stored calendar ends on another day, a new version is published.
+    runs to ``end``, by default today. It follows from its bounds alone, so where the stored one ends
+    on another day it is made afresh, and no other table is touched.
     """
     last_day = calendar_end(end)
     first_day = dt.date.fromisoformat(start) if isinstance(start, str) else start
@@ -198,17 +221,19 @@ def published_star(
     if cache_key in _OPENED:
         return _OPENED[cache_key]
     commit = store.latest(fingerprint)
-    if commit is None or end is not None and dict(commit.row_counts)["dim_date"] != (last_day - first_day).days + 1:
+    if commit is None:
         build_star(spark, raw_dir, root, start, end, attribution, fingerprint)
         commit = store.latest(fingerprint)
     version = commit.version
     tables = {name: store.read(version, name, STAR_DDL[name]) for name in STAR_TABLES + STAGED_TABLES}
-    if end is None:
-        tables["dim_date"] = dimensions.date_dim(spark, start, last_day)
+    counts = dict(commit.row_counts)
+    days = max((last_day - first_day).days + 1, 0)
+    if counts["dim_date"] != days:
+        tables["dim_date"], counts["dim_date"] = dimensions.date_dim(spark, start, last_day), days
     opened = PublishedStar(
         star=Star(**tables),
         version=version,
-        row_counts=dict(commit.row_counts),
+        row_counts=counts,
         constraint_violations=store.read(version, "constraint_violations", STAR_DDL["constraint_violations"]),
     )
     _OPENED[cache_key] = opened
@@ -229,9 +254,16 @@ class Sales:
 
 
 def published_sales(spark: SparkSession, raw_dir: str) -> Sales:
-    """The committed sales fact of the current order files, built first if needed."""
-    store = VersionedTables(spark, f"{shared_dir(spark)}/velostar/sales")
-    fingerprint = star_fingerprint(spark, raw_dir, "order", ["order_headers", "order_lines", "employees"])
+    """The committed sales fact of the current order files, built first if needed.
+
+    It lies in the same warehouse as the star, whose versions serve it too.
+    """
+    root = f"{shared_dir(spark)}/velostar/star"
+    store = VersionedTables(spark, root)
+    fingerprint = sales_fingerprint(spark, raw_dir)
+    cache_key = (f"{spark.sparkContext.applicationId}:{id(spark)}", root, fingerprint)
+    if cache_key in _OPENED:
+        return _OPENED[cache_key]
     commit = store.latest(fingerprint)
     if commit is None:
         version, src = new_version(), Sources(spark, raw_dir)
@@ -242,14 +274,15 @@ def published_sales(spark: SparkSession, raw_dir: str) -> Sales:
         }
         written = write_tables({name: (df, store.table_path(version, name), STAR_DDL[name]) for name, df in parts.items()})
         write_fact(store, version, *written.values())
-        store.commit(version, fingerprint, {})
+        store.commit(version, fingerprint, {"fact_sales": 0})
         commit = store.latest(fingerprint)
-    return Sales(**{name: store.read(commit.version, name, STAR_DDL[name]) for name in SALES_TABLES})
+    _OPENED[cache_key] = Sales(**{name: store.read(commit.version, name, STAR_DDL[name]) for name in SALES_TABLES})
+    return _OPENED[cache_key]
 
 
-# Published stars already opened in this process, by session, warehouse and input fingerprint.
+# Published stars and facts already opened in this process, by session, warehouse and input fingerprint.
 # A changed input file changes the fingerprint, so a stale star is never returned.
-_OPENED: dict[tuple[str, str, str], PublishedStar] = {}
+_OPENED: dict[tuple[str, str, str], PublishedStar | Sales] = {}
 
 
 def star_row_counts(published: PublishedStar) -> DataFrame:
