@@ -54,3 +54,22 @@ def small_batches(batches: Iterator[pa.RecordBatch], text_bytes: int = 12 << 20)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // text_bytes)) + 1
         for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(first, last - first)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of many texts in a row, and the offsets at which those of each text begin (and the last end)."""
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    pieces = split.flatten()
+    # White space at either end of a text leaves an empty piece there.
+    filled = np.not_equal(pc.binary_length(pieces).to_numpy(), 0)
+    ends = np.concatenate([[0], np.cumsum(filled)])
+    starts = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+    return pieces.filter(pa.array(filled)), starts
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores behind it what no column of ``df`` is called."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from velostar.llm.common import SPACE_RUN, staged
+from velostar.llm.common import SPACE_RUN, free_name, staged
 
 RUN_DDL = "run int, digest binary, n_chars int, keep_id bigint, keep_row bigint, group_size bigint"
 
@@ -101,7 +101,8 @@ def drop_exact_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns."""
     key = lambda doc_id, digest: F.concat_ws(":", doc_id, digest)
     copies = exact_copies(docs, fan_in).where("not kept and not doc_id <=> keep_id")
-    gone = copies.select(key("doc_id", "text_sha256").alias("_key")).distinct()
-    marked = docs.withColumn("_key", key(F.col("doc_id").cast("bigint"), F.lower(F.hex(text_digest()))))
-    once = Window.partitionBy("_key").orderBy("_key")
-    return marked.join(gone, "_key", "left_anti").withColumn("_nth", F.row_number().over(once)).where("_nth = 1").drop("_nth", "_key").select(*docs.columns)
+    same, nth = free_name(docs, "copy_key"), free_name(docs, "copy_nth")
+    gone = copies.select(key("doc_id", "text_sha256").alias(same)).distinct()
+    marked = docs.withColumn(same, key(F.col("doc_id").cast("bigint"), F.lower(F.hex(text_digest()))))
+    once = Window.partitionBy(same).orderBy(same)
+    return marked.join(gone, same, "left_anti").withColumn(nth, F.row_number().over(once)).where(F.col(nth) == 1).select(*docs.columns)

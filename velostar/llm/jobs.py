@@ -40,11 +40,16 @@ def common_lines_dropped(spark: SparkSession, raw_dir: str, batches: int = 4) ->
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("clean_text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def quality_verdicts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Which documents read like those labelled as good, and are neither short nor repetitive."""
+def quality_verdicts(spark: SparkSession, raw_dir: str, max_trusted: int = 20_000) -> DataFrame:
+    """Which documents read like those labelled as good, and are neither short nor repetitive.
+
+    The trusted text is that of at most ``max_trusted`` documents with a good label, the same ones in every
+    run. So few ids always fit beside each task, and no text moves to find its label.
+    """
     docs = documents(spark, raw_dir).select("doc_id", "text")
     good = spark.read.parquet(f"{raw_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    scored = quality.quality_scores(docs, docs.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left"))
+    trusted = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("trusted", F.lit(True))
+    scored = quality.quality_scores(docs, docs.join(F.broadcast(trusted), "doc_id", "left"))
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm.common import SPACES, lower_ascii, staged
+from velostar.llm.common import SPACES, free_name, lower_ascii, staged
 
 KEY = ["h1", "h2"]
 
@@ -92,18 +92,16 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns) -> DataFrame:
     """
     common = staged(runs.common_lines(), "common-lines")
     found = hashed_lines(docs).join(common, KEY, "left_semi")
-    per_doc = found.groupBy("doc").agg(F.collect_set(F.struct(*KEY)).alias("_common")).withColumnRenamed("doc", "_doc")
-    lines = F.col("_lines")
-    kept = F.when(F.col("_common").isNull(), lines).otherwise(
-        F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_common", line_hash(line)), F.lit(False)))
-    )
+    key, doc, gone, lines, kept = (free_name(docs, name) for name in ("line_key", "line_doc", "lines_gone", "lines_all", "lines_kept"))
+    per_doc = found.groupBy("doc").agg(F.collect_set(F.struct(*KEY)).alias(gone)).withColumnRenamed("doc", doc)
+    stay = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(gone, line_hash(line)), F.lit(False)))
     return (
-        docs.withColumn("_key", document_key())
-        .join(per_doc, F.col("_key") == F.col("_doc"), "left")
-        .withColumn("_lines", text_lines())
-        .withColumn("_kept", kept)
-        .withColumn("n_lines", F.size("_lines").cast("bigint"))
-        .withColumn("n_dropped", (F.size("_lines") - F.size("_kept")).cast("bigint"))
-        .withColumn("clean_text", F.array_join("_kept", "\n"))
-        .drop("_key", "_doc", "_common", "_lines", "_kept")
+        docs.withColumn(key, document_key())
+        .join(per_doc, F.col(key) == F.col(doc), "left")
+        .withColumn(lines, text_lines())
+        .withColumn(kept, F.when(F.col(gone).isNull(), F.col(lines)).otherwise(stay))
+        .withColumn("n_lines", F.size(lines).cast("bigint"))
+        .withColumn("n_dropped", (F.size(lines) - F.size(kept)).cast("bigint"))
+        .withColumn("clean_text", F.array_join(kept, "\n"))
+        .drop(key, doc, gone, lines, kept)
     )

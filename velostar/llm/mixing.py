@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import staged
+from velostar.llm.common import free_name, staged
 from velostar.operators.keys import surrogate_keys
 
 
@@ -109,8 +109,9 @@ def with_positions(docs: DataFrame, weights: Mapping[str, float] | None = None)
     Rows with the same doc_id get the first of their positions.
     """
     docs = docs.drop("position")
-    places = staged(mix(docs, weights).groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("position")), "mixture")
-    return docs.join(places, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")), "left").drop("_id")
+    placed = free_name(docs, "placed")
+    places = staged(mix(docs, weights).groupBy(F.col("doc_id").alias(placed)).agg(F.min("position").alias("position")), "mixture")
+    return docs.join(places, F.col("doc_id").cast("bigint").eqNullSafe(F.col(placed)), "left").drop(placed)
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:

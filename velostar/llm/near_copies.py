@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import staged
+from velostar.llm.common import free_name, staged
 
 SHINGLE = 5
 GROUPS, PARTS = 16, 3
@@ -310,5 +310,6 @@ def drop_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Rows without a doc_id stay.
     """
-    gone = near_copies(docs, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    name = free_name(docs, "gone")
+    gone = near_copies(docs, percent).where("doc_id <> component_id").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(gone, F.col("doc_id") == F.col(name), "left_anti")

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from velostar.llm.common import small_batches
+from velostar.llm.common import small_batches, split_words
 
 MIN_WORDS = 6
 MIN_PERIODS = 4
@@ -253,21 +253,16 @@ def with_periodic_runs(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 4 << 20):
-            split = pc.ascii_split_whitespace(batch.column("text").cast(pa.large_string()).fill_null(""))
-            pieces = split.flatten()
-            filled = np.not_equal(pc.binary_length(pieces).to_numpy(), 0)
-            ends = np.concatenate([[0], np.cumsum(filled)])
-            starts = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
-            words = pieces.filter(pa.array(filled))
+            words, starts = split_words(batch.column("text"))
             owners, runs = runs_of_texts(words.dictionary_encode().indices.to_numpy(), starts)
             stay = np.ones(len(words), bool)
             for doc, (start, length, period) in zip(owners, runs):
                 stay[starts[doc] + start + period : starts[doc] + start + length] = False
             left = np.concatenate([[0], np.cumsum(stay)])[starts]
-            collapsed = pc.binary_join(pa.LargeListArray.from_arrays(left, words.filter(pa.array(stay))), pa.scalar(" ", pa.large_string()))
+            collapsed = pc.binary_join(pa.ListArray.from_arrays(left.astype(np.int32), words.filter(pa.array(stay))), " ")
             found = pa.StructArray.from_arrays([pa.array(part) for part in runs.T], fields=list(RUN_TYPE))
             listed = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(starts))).astype(np.int32), found)
-            columns = [*(batch.column(field.name) for field in kept), listed, collapsed.cast(pa.string())]
+            columns = [*(batch.column(field.name) for field in kept), listed, collapsed]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.mapInArrow(find, schema)
