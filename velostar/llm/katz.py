@@ -30,7 +30,7 @@ MAX_WORDS = 1 << 20
 MAX_PAIRS = 1 << 20
 PART_TOKENS = 1_500_000
 #: Text taken at a time, to keep a worker's arrays small.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 DISCOUNTED = 5
 ADDED = 0.1
 SHIFT = 21
@@ -265,15 +265,20 @@ def count_sizes(ngrams: DataFrame) -> DataFrame:
 def good_turing(sizes: dict[int, int]) -> np.ndarray:
     """Katz's factors for counts from 1 to 5; the first entry, 1, is for all higher counts.
 
-    Where a small corpus gives none between 0 and 1, half an occurrence is taken off each count.
+    How many pairs occur r times is uneven in any corpus, so the numbers are first smoothed by a straight
+    line through their logarithms. If that line falls faster than 1 / r, as it does in text, every factor
+    lies between 0 and 1. Otherwise, and where fewer than two counts occur, half an occurrence is taken
+    off each count.
     """
-    n = [sizes.get(r, 0) for r in range(DISCOUNTED + 2)]
-    plain = np.array([1.0, *[(r - 0.5) / r for r in range(1, DISCOUNTED + 1)]])
-    if 0 in n[1:]:
-        return plain
-    top = (DISCOUNTED + 1) * n[-1] / n[1]
-    found = np.array([1.0, *[((r + 1) * n[r + 1] / (r * n[r]) - top) / (1 - top) if top < 1 else 0 for r in range(1, DISCOUNTED + 1)]])
-    return found if (found > 0).all() and (found[1:] < 1).all() else plain
+    seen = [r for r in range(1, DISCOUNTED + 2) if sizes.get(r, 0) > 0]
+    factors = np.array([1.0, *[(r - 0.5) / r for r in range(1, DISCOUNTED + 1)]])
+    if len(seen) > 1:
+        slope = np.polyfit(np.log(seen), np.log([sizes[r] for r in seen]), 1)[0]
+        if slope < -1:
+            r = np.arange(1, DISCOUNTED + 1)
+            top = (DISCOUNTED + 1.0) ** (slope + 1)
+            factors[1:] = ((1 + 1 / r) ** (slope + 1) - top) / (1 - top)
+    return factors
 
 
 def context_sums(ngrams: DataFrame, sent: Broadcast, discounts: np.ndarray) -> DataFrame:

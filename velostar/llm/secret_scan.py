@@ -13,8 +13,9 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from velostar.plans.storage import write_table
+from velostar.plans.storage import new_version, write_table
 
 RULES_VERSION = "2"
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -55,42 +56,45 @@ def scan_text(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda f: (f[1], order[f[0]]))
 
 
-def scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        findings = [[{"kind": k, "start": a, "end": b} for k, a, b in scan_text(text)] for text in batch["text"]]
-        yield pd.DataFrame({"sha256": batch["sha256"], "rules": RULES_VERSION, "findings": findings})
-
-
 def text_sha256() -> Column:
     return F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
 
 
 class BlobLedger:
-    """The texts scanned so far, as Parquet folders below ``path``; each scan adds one."""
+    """The texts scanned so far, as Parquet folders below ``path``; each scan adds one.
+
+    A ledger that is opened on the folder of an earlier one goes on from there. ``rules`` names the version
+    of the rules: texts that were scanned under another one only are scanned again.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path, self.scans = spark, path.rstrip("/"), 0
+    def __init__(self, spark: SparkSession, path: str, rules: str = RULES_VERSION):
+        self.spark, self.path, self.rules = spark, path.rstrip("/"), rules
 
     def entries(self) -> DataFrame:
         """What is known under the present rules: sha256 and findings, one row per text."""
-        if not self.scans:
+        try:
+            scans = self.spark.read.schema(LEDGER_DDL).parquet(f"{self.path}/scan-*")
+        except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_DDL)
-        return self.spark.read.schema(LEDGER_DDL).parquet(*[f"{self.path}/scan-{n}" for n in range(self.scans)]).where(F.col("rules") == RULES_VERSION)
+        return scans.where(F.col("rules") == self.rules)
 
     def scan(self, docs: DataFrame) -> None:
         """Scan the texts of ``docs`` (doc_id, text) that the ledger doesn't know under these rules.
 
         One document stands for all with the same text, so only its row is scanned.
         """
-        versions = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("id"), text_sha256().alias("sha256"))
-        unseen = versions.groupBy("sha256").agg(F.min("id").alias("id"))
-        if self.scans:
-            unseen = unseen.join(self.entries().select("sha256"), "sha256", "left_anti")
+        rules = self.rules
+
+        def scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                findings = [[{"kind": k, "start": a, "end": b} for k, a, b in scan_text(text)] for text in batch["text"]]
+                yield pd.DataFrame({"sha256": batch["sha256"], "rules": rules, "findings": findings})
+
         texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("id"), text_sha256().alias("sha256"), F.coalesce("text", F.lit("")).alias("text"))
-        fresh = texts.join(unseen, ["id", "sha256"], "left_semi").select("sha256", "text")
-        found = fresh.mapInPandas(scan_batches, LEDGER_DDL)
-        write_table(found, f"{self.path}/scan-{self.scans}")
-        self.scans += 1
+        unseen = texts.groupBy("sha256").agg(F.min("id").alias("id")).join(self.entries().select("sha256"), "sha256", "left_anti")
+        found = texts.join(unseen, ["id", "sha256"], "left_semi").select("sha256", "text").mapInPandas(scan_batches, LEDGER_DDL)
+        # Rows that repeat an id and a text are scanned each, and recorded once.
+        write_table(found.groupBy("sha256", "rules").agg(F.first("findings").alias("findings")), f"{self.path}/scan-{new_version()}")
 
 
 def findings_by_document(docs: DataFrame, ledger: BlobLedger) -> DataFrame:
@@ -99,7 +103,7 @@ def findings_by_document(docs: DataFrame, ledger: BlobLedger) -> DataFrame:
     A null text counts as empty and has no findings. All texts must have been scanned. Other columns
     of ``docs`` are ignored.
     """
-    known = ledger.entries().where(F.size("findings") > 0).groupBy("sha256").agg(F.first("findings").alias("findings"))
+    known = ledger.entries().where(F.size("findings") > 0).select("sha256", "findings")
     found = docs.select("doc_id", text_sha256().alias("sha256")).join(known, "sha256", "left")
     return found.select("doc_id", "sha256", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
 
