@@ -201,13 +201,8 @@ def most_frequent(counts: DataFrame, most: int) -> float:
 
 def fetched(rows: DataFrame, names: list[str]) -> list[np.ndarray]:
     """Columns of integers as arrays sorted by the first; for tables whose size has a bound."""
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([batch.column(n).to_numpy().tobytes()]) for n in names], names)
-
-    found = rows.select(*names).mapInArrow(packed, ", ".join(f"{n} binary" for n in names)).collect()
-    columns = [np.frombuffer(b"".join(row[n] for row in found), np.int64) for n in names]
+    found = rows.select(*names).toArrow()
+    columns = [found.column(name).to_numpy() for name in names]
     order = np.argsort(columns[0])
     return [column[order] for column in columns]
 
