@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from velostar.llm.common import small_batches, staged
 
 MAX_WORDS = 1 << 20
-MAX_PAIRS = 1 << 20
+MAX_PAIRS = 1 << 19
 PART_TOKENS = 1_500_000
 #: Text taken at a time, to keep a worker's arrays small.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 DISCOUNTED = 5
 ADDED = 0.1
 SHIFT = 21
