@@ -22,8 +22,3 @@ def ratio_six_places(numerator: Column | str, denominator: Column | str) -> Colu
     d = F.col(denominator) if isinstance(denominator, str) else denominator
     exact = n.cast("decimal(38,2)") / F.when(d != 0, d).cast("decimal(20,0)")
     return exact.cast("decimal(38,6)")
-
-
-def mean_six_places(amount_sum: Column | str, rows: Column | str) -> Column:
-    """Average per row of an exact amount sum, as decimal(38,6)."""
-    return ratio_six_places(amount_sum, rows)

@@ -18,7 +18,6 @@ from velostar.operators.dimensions import (
     employee_names,
 )
 from velostar.operators.keys import surrogate_keys
-from velostar.operators.schema import evolve_schema
 
 FACT_COLUMNS = [
     "fact_sales_id",
@@ -72,13 +71,6 @@ def number_fact(grain: DataFrame) -> DataFrame:
     return surrogate_keys(grain, GRAIN, "fact_sales_id")
 
 
-def sales_fact(clean_headers: DataFrame, clean_lines: DataFrame) -> DataFrame:
-    """The numbered fact rows before any representative is assigned: the grain with its ids,
-    ``order_rep`` kept for attribution, and empty SalesRepID and SalesRepName columns."""
-    numbered = number_fact(sales_grain(clean_headers, clean_lines))
-    return evolve_schema(numbered, add={"SalesRepID": "bigint", "SalesRepName": "string"})
-
-
 def rep_name_backfill(fact: DataFrame, dim_employee: DataFrame) -> DataFrame:
     """SalesRepName = the dimension's name for SalesRepID; NULL where the key is absent."""
     names = employee_names(dim_employee)

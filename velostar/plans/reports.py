@@ -11,9 +11,10 @@ all of them:
   with two open departments counts twice;
 * top-k reports break ties at the cut by their output grouping columns, lowest first, NULL first.
 
-The fact is the only table that grows without bound, so each report first sums the fact per
-the dimension keys it joins on (a partial aggregation that shrinks it to at most one row per
-key combination), then joins the dimensions, then groups by the reported attributes. Joins that
+The fact is the only table that grows without bound, so most reports first sum the fact per
+the dimension keys they join on (a partial aggregation that shrinks it to at most one row per
+key combination), then join the dimensions, then group by the reported attributes; where key
+combinations hardly repeat, the fact is joined as it is. Joins that
 fan out, like a product to its stock locations, repeat the per-key sums exactly as repeating
 the fact rows would.
 """

@@ -28,14 +28,18 @@ def shared_dir(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir`` (not the subfolder that Spark makes in it for each context,
     so that later sessions find the same tables and stream states).
     When neither is set, a folder under the session's ``spark.sql.warehouse.dir`` is made the
-    checkpoint folder, since checkpoints and written tables must outlive any one executor.
+    checkpoint folder, since checkpoints and written tables must outlive any one executor. On a
+    cluster that folder must not be a local one; then an error asks for the setting.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     own = spark.sparkContext.getCheckpointDir()
     if not folder and own:
         folder = own.rstrip("/").rpartition("/")[0]
     if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_velostar_shared"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = warehouse.rstrip("/") + "/_velostar_shared"
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
