@@ -91,8 +91,9 @@ def encoded_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The place of every document in a mixture of all sources."""
-    return mixing.mix(documents(spark, raw_dir))
+    """The places of every document in a mixture that lifts small sources, by repeating them."""
+    docs = documents(spark, raw_dir).select("doc_id", "source")
+    return mixing.mix(docs, mixing.flattened_weights(docs), repeat=True)
 
 
 def token_shards(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 Each source's documents are cut into blocks, and every block has a release time and a deadline that
 follow from the source's weight: of a source that should fill a quarter of the corpus, one block is
-due in every four slots. Taking the earliest deadline among the released blocks keeps each source
-within one block of its due share at any time, as long as it has blocks (proportionate fair scheduling).
+due in every four. Taking the earliest deadline among the released blocks keeps each source less than
+one block from its due share at any time, as long as it has documents (proportionate fair scheduling).
+
+Time is counted in documents, so the last, shorter block of a source disturbs no other. A large corpus
+is cut into sections that hold the same share of every source, and all follow one schedule.
 """
 
 from __future__ import annotations
@@ -18,89 +21,100 @@ from velostar.llm.common import free_name, staged
 from velostar.operators.keys import surrogate_keys
 
 
-def quotas(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in one period: at least one, by largest remainder, ``period`` in all."""
-    total = sum(weights.values())
-    due = {source: max(1.0, period * weight / total) for source, weight in weights.items()}
-    spare, above = period - len(due), sum(due.values()) - len(due)
-    due = {source: 1 + (share - 1) * spare / above if above else share for source, share in due.items()}
-    slots = {source: int(share + 1e-9) for source, share in due.items()}
-    for source in sorted(due, key=lambda s: (slots[s] - due[s], s))[: period - sum(slots.values())]:
-        slots[source] += 1
-    return slots
+def schedule(sizes: Mapping[str, int], block_docs: int) -> list[tuple[str, int, int]]:
+    """The order of all blocks of sources with these numbers of documents: the source, the block's number
+    within it, and the documents before it.
 
+    A block is released once its source has had no more than its share, and due when the source's share
+    reaches the block's end. As the shares sum to one, some block is always released.
+    """
+    total, now = sum(sizes.values()), 0
+    waiting = [(0, source, 0) for source in sorted(sizes) if sizes[source]]
+    ready: list[tuple[int, str, int]] = []
+    order = []
+    while waiting or ready:
+        # Times are whole numbers of documents: a share reaches n documents at ceil(n * total / size).
+        while waiting and waiting[0][0] <= now:
+            _, source, block = heapq.heappop(waiting)
+            end = min((block + 1) * block_docs, sizes[source])
+            heapq.heappush(ready, (-(-end * total // sizes[source]), source, block))
+        _, source, block = heapq.heappop(ready)
+        order.append((source, block, now))
+        end = min((block + 1) * block_docs, sizes[source])
+        now += end - block * block_docs
+        if end < sizes[source]:
+            heapq.heappush(waiting, (-(-end * total // sizes[source]), source, block + 1))
+    return order
+
+
+def source_sizes(docs: DataFrame) -> dict[str, int]:
+    """The number of rows of each source; a null source counts as the empty name."""
+    return {r["source"]: r["n"] for r in docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def flattened_weights(docs: DataFrame, power: float = 0.7) -> dict[str, float]:
+    """Weights that lift small sources: each source's size to a power below one."""
+    return {source: size**power for source, size in source_sizes(docs).items()}
+
+
+def planned_sizes(sizes: Mapping[str, int], weights: Mapping[str, float] | None) -> dict[str, int]:
+    """How many places each source has in a mixture that is just long enough to hold all documents."""
+    if weights is None:
+        return dict(sizes)
+    if missing := sorted(source for source in sizes if not weights.get(source, 0) > 0):
+        raise ValueError(f"no weight for sources {missing}")
+    length = max((size / weights[source] for source, size in sizes.items()), default=0)
+    return {source: max(size, round(weights[source] * length)) for source, size in sizes.items()}
 
-def schedule(slots: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots that each source's blocks take in one period, earliest deadline first.
 
-    Of a source with m of P slots, block i is released at floor(i P / m), due by ceil((i + 1) P / m).
-    """
-    period = sum(slots.values())
-    waiting = [(0, source) for source in sorted(slots)]
-    ready: list[tuple[int, str]] = []
-    taken: dict[str, list[int]] = {source: [] for source in slots}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(taken[source]) + 1) * period // slots[source]), source))
-        _, source = heapq.heappop(ready)
-        taken[source].append(slot)
-        if len(taken[source]) < slots[source]:
-            heapq.heappush(waiting, (len(taken[source]) * period // slots[source], source))
-    return taken
-
-
-def slot_of(block: int, places: list[int], period: int) -> int:
-    return block // len(places) * period + places[block % len(places)]
-
-
-def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_docs: int = 32, period: int = 1000, repeat: bool = False) -> DataFrame:
+def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_docs: int = 32, section_blocks: int = 1 << 16, repeat: bool = False) -> DataFrame:
     """Give every row of ``docs`` (doc_id, source) its place in the mixture.
 
-    By default the weights are the sources' sizes, and each source's blocks are spread evenly from
-    the first slot to the last, so that the shares hold to the end and all sources end together.
+    By default the weights are the sources' sizes, so that the shares hold to the end and all sources
+    end together.
 
-    Other ``weights`` are relative and must name all sources. As no row is dropped, they hold only
-    until the first source runs out; its slots then stay empty and the others go on. With ``repeat``,
-    finished sources start again until each has been placed once, and the weights hold throughout; the
-    column ``repeat`` numbers the passes from 0.
+    Other ``weights`` are relative, above zero, and must name all sources. As no row is dropped, they
+    hold only until the first source runs out; its places then stay empty and the others go on. With
+    ``repeat``, finished sources start again until each has been placed once, and the weights hold
+    throughout; the column ``repeat`` numbers the passes from 0.
 
-    A null source counts as the empty name. Documents of a source come in a random order that is the
-    same in every run. Returns doc_id, source, block (number within the source), slot and position,
-    which sorts the mixture and has gaps where a block was not full. Other columns are ignored.
+    A null source counts as the empty name; an empty table gives an empty mixture. Rows with the same
+    doc_id have a place each. Documents of a source come in a random order that is the same in every
+    run. Returns doc_id, source, block (number within the source), slot (number of the block in the
+    mixture) and position, which sorts the mixture and may have gaps. Other columns are ignored.
+    ``section_blocks`` bounds the schedule, which is made in one place and sent to all tasks.
     """
     keys = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"))
     keys = keys.withColumn("_order", F.xxhash64("source", "doc_id"))
     numbered = surrogate_keys(keys, ["source", "_order", "doc_id"], "_n")
-    found = numbered.groupBy("source").agg(F.min("_n").alias("first"), F.count(F.lit(1)).alias("size")).orderBy("source").collect()
-    sizes = {row["source"]: row["size"] for row in found}
-    if weights is not None and (missing := sorted(sizes.keys() - weights.keys())):
-        raise ValueError(f"no weight for sources {missing}")
-    shares = dict(sizes if weights is None else weights)
-    places = schedule(quotas(shares, max(period, 10 * len(shares)))) if shares else {}
-    whole = sum(map(len, places.values()))
-    blocks = {source: -(-size // block_docs) for source, size in sizes.items()}
-    periods = max((-(-blocks[source] // len(places[source])) for source in sizes), default=0)
-    last = max((slot_of(blocks[source] - 1, places[source], whole) for source in sizes), default=0)
-    plan = []
-    for nth, row in enumerate(found):
-        source, size = row["source"], row["size"]
-        #: The blocks that a source has room for; sources begin at different parts of their first gap.
-        room = periods * len(places[source]) if weights is None else blocks[source]
-        begin = int(room * ((nth + 0.5) * 0.618034 % 1)) if weights is None else 0
-        again = periods * len(places[source]) * block_docs if repeat and weights is not None else 0
-        plan.append((source, row["first"], size, blocks[source], room, begin, again, places[source]))
-    columns = "source string, first bigint, size bigint, blocks bigint, room bigint, begin bigint, again bigint, slots array<bigint>"
-    placed = numbered.join(F.broadcast(docs.sparkSession.createDataFrame(plan, columns)), "source").withColumn("_nth", F.col("_n") - F.col("first"))
+    found = numbered.groupBy("source").agg(F.min("_n").alias("first"), F.count(F.lit(1)).alias("size")).collect()
+    planned = planned_sizes({row["source"]: row["size"] for row in found}, weights)
+    sections = max(1, -(-sum(planned.values()) // (block_docs * section_blocks)))
+    in_section = {source: -(-size // sections) for source, size in planned.items()}
+    order = schedule(in_section, block_docs)
+    length = sum(in_section.values())
+
+    spark = docs.sparkSession
+    plan = [(row["source"], row["first"], row["size"], planned[row["source"]], -(-in_section[row["source"]] // block_docs)) for row in found]
+    sources = spark.createDataFrame(plan, "source string, first bigint, size bigint, planned bigint, blocks bigint")
+    slots = spark.createDataFrame([(*block, slot) for slot, block in enumerate(order)], "source string, _block bigint, _begin bigint, _slot bigint")
+
+    placed = numbered.join(F.broadcast(sources), "source").withColumn("_nth", F.col("_n") - F.col("first"))
     if repeat:
-        passes = F.greatest(F.lit(0), F.expr("(again - 1 - _nth) div size"))
-        placed = placed.withColumn("repeat", F.explode(F.sequence(F.lit(0).cast("bigint"), passes))).withColumn("_nth", F.col("_nth") + F.col("repeat") * F.col("size"))
-    placed = placed.withColumn("block", F.floor(F.col("_nth") / block_docs)).withColumn("_at", F.expr("(block * room + begin) div blocks"))
-    slot = F.expr(f"_at div size(slots) * {whole} + get(slots, cast(_at % size(slots) as int))")
-    mixed = placed.withColumn("slot", slot).withColumn("position", F.col("slot") * block_docs + F.col("_nth") % block_docs)
-    if repeat and weights is not None:
-        mixed = mixed.where(F.col("slot") <= last)
-    return mixed.select("doc_id", "source", "block", "slot", "position", *["repeat"] * repeat)
+        passes = F.sequence(F.lit(0).cast("bigint"), F.expr("(planned - 1 - _nth) div size"))
+        placed = placed.withColumn("repeat", F.explode(passes)).withColumn("_nth", F.col("_nth") + F.col("repeat") * F.col("size"))
+    placed = placed.withColumn("_section", F.expr(f"_nth * {sections} div planned"))
+    # The first document of a section is the first whose number leads to it.
+    placed = placed.withColumn("_in", F.expr(f"_nth - (_section * planned + {sections - 1}) div {sections}"))
+    placed = placed.withColumn("_block", F.expr(f"_in div {block_docs}")).join(F.broadcast(slots), ["source", "_block"])
+    return placed.select(
+        "doc_id",
+        "source",
+        (F.col("_section") * F.col("blocks") + F.col("_block")).alias("block"),
+        (F.col("_section") * len(order) + F.col("_slot")).alias("slot"),
+        (F.col("_section") * length + F.col("_begin") + F.col("_in") % block_docs).alias("position"),
+        *["repeat"] * repeat,
+    )
 
 
 def with_positions(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:

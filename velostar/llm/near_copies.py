@@ -3,7 +3,8 @@
 The shingle domain is partitioned by hash, finely enough for the size band of a set that a partition
 holds about one of its shingles. Partitions come in groups of three; a signature is what a set has
 in two partitions of a group, so a group gives three. Two sets that differ in few shingles agree on
-most partitions, and so share many signatures; only sets that share one are compared.
+most partitions, and so share many signatures; only sets that share one are compared. Very small sets
+may fall into so few partitions that one shingle changes them all; they have signatures of their own.
 
 Links form components, which need no further links inside. So the sets of a signature are first linked
 each with its most similar one and with a common leader; then all those still in different components
@@ -79,6 +80,21 @@ def sums_by(owner: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
+def small_set_signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of sets of three to five shingles, and the set of each.
+
+    Similar sets of these sizes are equal but for one shingle that the larger one has more. So sets of
+    three and four are marked as a whole, sets of four and five without each of their shingles.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    value = mixed(shingles ^ (ODD << np.uint64(2)))
+    sums = sums_by(owner, value, len(sizes))
+    whole = np.flatnonzero((sizes == 3) | (sizes == 4))
+    without = (sizes[owner] == 4) | (sizes[owner] == 5)
+    found = np.concatenate([sums[whole], sums[owner[without]] - value[without]])
+    return mixed(found ^ ODD), np.concatenate([whole, owner[without]])
+
+
 def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
     """The signatures of the given sets, the set of each, and the sketches of all sets; each for the
     sets' own size bands and for the bands below.
@@ -98,7 +114,8 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray
         used = takes_part[owner] & (part < GROUPS * PARTS)
         content = sums_by(owner[used] * GROUPS * PARTS + part[used], shingles[used] | np.uint64(1), len(sizes) * GROUPS * PARTS)
         content = content.reshape(len(sizes), GROUPS, PARTS)
-        found, owners = [], []
+        small = [small_set_signatures(shingles, sizes)] if below == 0 else []
+        found, owners = [signature for signature, _ in small], [owner for _, owner in small]
         for left_out in range(PARTS):
             a, b = content[:, :, (left_out + 1) % PARTS], content[:, :, (left_out + 2) % PARTS]
             label = np.arange(GROUPS, dtype=np.uint64) * np.uint64(PARTS) + np.uint64(left_out)
@@ -279,8 +296,10 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Texts are compared as sets of five-word shingles, A-Z lower-cased; two are linked when they share
     at least ``percent`` (75 or more) of all their shingles. Null and blank texts have no shingles
-    and stay alone. Every candidate pair is compared exactly. A pair just at the threshold shares
-    no signature with a chance below one in ten million. Other columns are ignored.
+    and stay alone. A pair just at the threshold shares no signature with a chance below one in ten
+    million. Candidates are compared exactly, but for those that their sketches show to differ too much;
+    for texts of more than 511 shingles that is judged by a sample, with a margin of six standard
+    deviations. Other columns are ignored.
 
     Returns one row per input row: doc_id, n_shingles, and component_id, the smallest doc_id of the
     group (null only if no row of the group has an id).

@@ -3,6 +3,7 @@
 A shard is one row of a Parquet table: the documents it holds, and one bit-plane per binary digit of
 the ids. The planes take as many bits as the ids need, and answer from the compressed form which
 token stands at a place, how often a token occurs before it, and where it occurs for the k-th time.
+For that, a shard also stores how many ones each plane has before every 64th byte.
 """
 
 from __future__ import annotations
@@ -22,24 +23,28 @@ from velostar.llm.common import small_batches
 from velostar.llm.pieces import PieceIds, load_tokenizer, tokenizer_json
 from velostar.plans.storage import write_table
 
-SHARD_DDL = "part int, part_start bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, planes array<binary>"
+SHARD_DDL = "part int, part_start bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, planes array<binary>, ranks array<binary>"
+#: Bytes of a plane between two stored counts of ones.
+RANK_BYTES = 64
 
 
 class WaveletMatrix:
     """A sequence of ids as bit-planes, highest digit first; each plane sorts the next one stably."""
 
-    def __init__(self, planes: list[bytes], size: int):
-        self.planes, self.size = planes, size
-        self._ranked: dict[int, tuple[np.ndarray, np.ndarray, int]] = {}
+    def __init__(self, planes: list[bytes], ranks: list[bytes], size: int):
+        self.planes, self.ranks, self.size = planes, ranks, size
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, width = [], max(1, int(ids.max(initial=0)).bit_length())
+        planes, ranks, width = [], [], max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
         for shift in range(width - 1, -1, -1):
-            ones = (ids >> shift & 1).astype(bool)
-            planes.append(np.packbits(ones).tobytes())
+            ones = (ids & ids.dtype.type(1 << shift)).astype(bool)
+            octets = np.packbits(ones)
+            planes.append(octets.tobytes())
+            ranks.append(ones_before_blocks(octets).tobytes())
             ids = np.concatenate([ids[~ones], ids[ones]])
-        return cls(planes, len(ids))
+        return cls(planes, ranks, len(ids))
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
@@ -52,17 +57,15 @@ class WaveletMatrix:
         return values
 
     def _plane(self, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """A plane's bytes, the ones before each byte, and its number of zeros."""
-        if depth not in self._ranked:
-            octets = np.frombuffer(self.planes[depth], np.uint8)
-            before = np.concatenate([[0], np.cumsum(np.bitwise_count(octets), dtype=np.int64)])
-            self._ranked[depth] = octets, before, self.size - int(before[-1])
-        return self._ranked[depth]
+        """A plane's bytes, the ones before each of its blocks (all of them at last), and its number of zeros."""
+        before = np.frombuffer(self.ranks[depth], "<u4")
+        return np.frombuffer(self.planes[depth], np.uint8), before, self.size - int(before[-1])
 
     def _ones_before(self, depth: int, place: int) -> int:
         octets, before, _ = self._plane(depth)
-        rest = place & 7
-        return int(before[place >> 3]) + (int(octets[place >> 3] >> (8 - rest)).bit_count() if rest else 0)
+        block, byte, rest = place // (8 * RANK_BYTES), place >> 3, place & 7
+        ones = int(before[block]) + int(np.bitwise_count(octets[block * RANK_BYTES : byte]).sum())
+        return ones + (int(octets[byte] >> (8 - rest)).bit_count() if rest else 0)
 
     def access(self, place: int) -> int:
         """The id at a place."""
@@ -106,10 +109,18 @@ class WaveletMatrix:
 
     def _select_bit(self, depth: int, bit: int, k: int) -> int:
         octets, before, _ = self._plane(depth)
-        counts = before if bit else 8 * np.arange(len(before)) - before
-        byte = int(np.searchsorted(counts, k, side="right")) - 1
-        bits = np.unpackbits(octets[byte : byte + 1])
-        return 8 * byte + int(np.flatnonzero(bits == bit)[k - int(counts[byte])])
+        counts = before if bit else 8 * RANK_BYTES * np.arange(len(before)) - before
+        block = int(np.searchsorted(counts[:-1], k, side="right")) - 1
+        bits = np.unpackbits(octets[block * RANK_BYTES : (block + 1) * RANK_BYTES])
+        return 8 * RANK_BYTES * block + int(np.flatnonzero(bits == bit)[k - int(counts[block])])
+
+
+def ones_before_blocks(octets: np.ndarray) -> np.ndarray:
+    """The ones before each block of RANK_BYTES bytes, and those of all blocks."""
+    counts = np.bitwise_count(octets)
+    starts = np.arange(0, len(octets), RANK_BYTES)
+    in_blocks = np.add.reduceat(counts, starts, dtype=np.uint32) if len(octets) else np.empty(0, np.uint32)
+    return np.concatenate([[0], np.cumsum(in_blocks)]).astype("<u4")
 
 
 PIECES: dict[int, PieceIds] = {}
@@ -152,7 +163,8 @@ def write_shards(docs: DataFrame, tokenizer_path: str, path: str, end_id: int, s
                     continue
                 own = ids[ends[rows[0]] - sizes[rows[0]] : ends[rows[-1]]]
                 doc_ids = batch.column("doc_id").slice(rows[0], len(rows)).to_pylist()
-                shard = [part, part_start, len(own), doc_ids, sizes[rows].tolist(), WaveletMatrix.build(own).planes]
+                matrix = WaveletMatrix.build(own)
+                shard = [part, part_start, len(own), doc_ids, sizes[rows].tolist(), matrix.planes, matrix.ranks]
                 yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(shard, SHARD_TYPES)], SHARD_NAMES)
                 part_start += len(own)
 
@@ -161,7 +173,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, path: str, end_id: int, s
 
 
 SHARD_NAMES = [column.split()[0] for column in SHARD_DDL.split(", ")]
-SHARD_TYPES = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary())]
+SHARD_TYPES = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.binary())]
 
 
 def with_starts(shards: DataFrame) -> DataFrame:
@@ -179,7 +191,7 @@ def read_documents(shards: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard in batch.itertuples():
-                ids = WaveletMatrix(list(shard.planes), shard.n_tokens).ids().astype("<u4")
+                ids = WaveletMatrix(list(shard.planes), list(shard.ranks), shard.n_tokens).ids().astype("<u4")
                 ends = np.cumsum(shard.doc_tokens)
                 starts = ends - shard.doc_tokens
                 tokens = [ids[a:b].tobytes() for a, b in zip(starts, ends)]
@@ -195,8 +207,8 @@ def find_token(shards: DataFrame, token: int) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard in batch.itertuples():
-                matrix = WaveletMatrix(list(shard.planes), shard.n_tokens)
+                matrix = WaveletMatrix(list(shard.planes), list(shard.ranks), shard.n_tokens)
                 places = [matrix.select(token, k) for k in range(matrix.rank(token, matrix.size))]
                 yield pd.DataFrame({"at": np.array(places, np.int64) + shard.start})
 
-    return with_starts(shards).select("start", "n_tokens", "planes").mapInPandas(find, "at bigint")
+    return with_starts(shards).select("start", "n_tokens", "planes", "ranks").mapInPandas(find, "at bigint")
