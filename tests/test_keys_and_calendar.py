@@ -79,3 +79,10 @@ def test_conform_inserts_by_name_with_missing_columns_null(spark):
     evolved = evolve_schema(out, add={"SalesRepID": "bigint", "b": "string"}, drop=["c"])
     assert evolved.dtypes == [("a", "string"), ("b", "bigint"), ("SalesRepID", "bigint")]
     assert tuple(evolved.collect()[0]) == ("x", 2, None)
+
+
+def test_insert_missing_adds_columns_that_an_older_table_lacks(spark):
+    older = spark.createDataFrame([(1, "a")], "k int, v string")
+    incoming = spark.createDataFrame([(1, "x", 5), (2, "b", 6)], "k int, v string, rank int")
+    loaded = insert_missing(older, incoming, "k")
+    assert {tuple(r) for r in loaded.collect()} == {(1, "a", None), (2, "b", 6)}

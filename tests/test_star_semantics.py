@@ -1,8 +1,10 @@
 """Hand-worked cases for the dimension and fact loads. All rows are made up for the tests."""
 
 import itertools
+import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from rawdata import TS, employee, frame, header, line
@@ -191,3 +193,16 @@ def test_a_raw_file_with_another_schema_is_rejected(spark, scratch_dir):
     )
     with pytest.raises(SchemaMismatch):
         read_source(spark, scratch_dir, "order_headers")
+
+
+@pytest.mark.parametrize("odd_one", ["a", "z"])
+@pytest.mark.parametrize("change", ["missing", "other type"])
+def test_one_file_with_another_schema_is_rejected_wherever_it_is_listed(spark, scratch_dir, odd_one, change):
+    good = frame(spark, "inventory", [{"product_id": 1}])
+    bad = good.drop("product_id") if change == "missing" else good.withColumn("product_id", good.product_id.cast("string"))
+    for name in ("a", "m", "z"):
+        rows = (bad if name == odd_one else good).toArrow()
+        os.makedirs(f"{scratch_dir}/inventory.parquet", exist_ok=True)
+        pq.write_table(rows, f"{scratch_dir}/inventory.parquet/{name}.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, scratch_dir, "inventory")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velostar.operators.schema import evolve_schema
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key in the given order.
@@ -22,9 +24,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 def insert_missing(target: DataFrame, incoming: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Add the incoming rows whose key is absent from the target; target rows never change.
 
-    Loading the same incoming rows twice adds nothing the second time.
+    Loading the same incoming rows twice adds nothing the second time. Columns that a target of an
+    earlier layout lacks are added to it, with NULL in its own rows.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    target = evolve_schema(target, add={f.name: f.dataType.simpleString() for f in incoming.schema.fields})
     fresh = incoming.join(target.select(*keys).distinct(), on=keys, how="left_anti")
     return target.unionByName(fresh.select(*target.columns))
 

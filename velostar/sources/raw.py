@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,15 +44,35 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def check_files(df: DataFrame, declared: StructType, name: str, at_once: int = 16) -> None:
+    """Raise SchemaMismatch unless every Parquet file behind ``df`` has the declared columns.
+
+    Spark takes the schema of a folder from one of its files, and reads a column that another file
+    lacks as NULL. So each file's footer is looked at, ``at_once`` of them at a time.
+    """
+    check_schema(df.schema, declared, name)
+    files = df.inputFiles()
+    if len(files) < 2:
+        return
+    # Columns that only the folders' names hold are no file's own.
+    in_files = StructType([f for f in declared.fields if f"/{f.name}=" not in files[0]])
+
+    def check(file: str) -> None:
+        check_schema(df.sparkSession.read.parquet(file).schema, in_files, f"{name}, file {file}")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(check, files))
+
+
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Scan one raw table, check it against its declared schema, and keep the declared columns.
+    """Scan one raw table, check all its files against its declared schema, and keep the declared columns.
 
     Only Parquet footers are read to check the schema; rows are scanned lazily, so Catalyst
     still prunes columns and pushes filters into the scan.
     """
     declared = RAW_SCHEMAS[name]
     df = spark.read.parquet(table_path(location, name))
-    check_schema(df.schema, declared, name)
+    check_files(df, declared, name)
     return df.select(*[f.name for f in declared.fields])
 
 
