@@ -43,17 +43,19 @@ class WaveletMatrix:
             octets = np.packbits(ones)
             planes.append(octets.tobytes())
             ranks.append(ones_before_blocks(octets).tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(planes, ranks, len(ids))
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        values, place = np.zeros(self.size, np.uint32), np.arange(self.size, dtype=np.int32)
-        for depth, plane in enumerate(self.planes):
-            ones = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.size).astype(bool)
-            ones_at = place[ones]
-            values[ones_at] |= np.uint32(1 << len(self.planes) - 1 - depth)
-            place = np.concatenate([place[~ones], ones_at])
+        values = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
+        for depth in range(len(self.planes) - 1, -1, -1):
+            octets, _, zeros = self._plane(depth)
+            ones = np.unpackbits(octets, count=self.size).view(bool)
+            above = np.empty_like(values)
+            above[~ones] = values[:zeros]
+            above[ones] = values[zeros:] | values.dtype.type(1 << len(self.planes) - 1 - depth)
+            values = above
         return values
 
     def _plane(self, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
