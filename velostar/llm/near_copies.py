@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import free_name, staged
+from velostar.llm.common import free_name, small_batches, staged
 
 SHINGLE = 5
 GROUPS, PARTS = 16, 3
@@ -31,6 +31,8 @@ GROUPS, PARTS = 16, 3
 SKETCH_BITS, FULL_BAND = 1024, 8
 #: Sets of one signature that a task takes together, on average.
 BLOCK = 512
+#: Text whose shingles a task holds at a time; a word of it costs a few hundred bytes meanwhile.
+BATCH_BYTES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -146,7 +148,7 @@ def parity_sketches(shingles: np.ndarray, owner: np.ndarray, halvings: np.ndarra
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set: its size, a hash that stands for it (``node``), signatures and sketches."""
-    for batch in batches:
+    for batch in small_batches(batches, BATCH_BYTES):
         shingles, sizes = shingle_sets(batch.column("text"))
         columns = [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64())]
         columns.append(pa.array(set_hash(shingles, sizes), pa.int64(), mask=sizes == 0))
@@ -166,7 +168,7 @@ def set_hash(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, BATCH_BYTES):
         shingles, sizes = shingle_sets(batch.column("text"))
         offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
         lists = pa.ListArray.from_arrays(offsets, pa.array(shingles.view(np.int64)))
