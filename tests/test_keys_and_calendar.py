@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from velostar.operators import clean
 from velostar.operators.dimensions import date_dim, date_dim_days
 from velostar.operators.keys import insert_missing, latest_per_key, surrogate_keys
-from velostar.sources.schemas import ORDER_LINES
+from velostar.sources.schemas import ORDER_HEADERS, ORDER_LINES
 
 
 def test_surrogate_keys_follow_the_sort_order_under_any_partitioning(spark):
@@ -91,7 +91,7 @@ def test_insert_missing_adds_columns_that_an_older_table_lacks(spark):
     assert {tuple(r) for r in loaded.collect()} == {(1, "a", None), (2, "b", 6)}
 
 
-@pytest.mark.parametrize("cleaned, schema", [(clean.clean_order_lines, ORDER_LINES)])
+@pytest.mark.parametrize("cleaned, schema", [(clean.clean_order_lines, ORDER_LINES), (clean.clean_order_headers, ORDER_HEADERS)])
 def test_order_feeds_are_sorted_once_and_only_after_they_are_dealt(spark, cleaned, schema):
     plan = cleaned(spark.createDataFrame([], schema))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
