@@ -7,7 +7,7 @@ import pytest
 
 from rawdata import D, TS, employee, frame, header, line, write
 from velostar.operators import clean
-from velostar.plans import jobs
+from velostar.plans import jobs, star
 
 
 @pytest.mark.parametrize(
@@ -53,3 +53,17 @@ def test_order_line_totals_are_compared_to_the_last_digit(spark):
     ]
     bad = clean.quarantine_rows(frame(spark, "order_headers", [header(1, order_date=TS(2024, 1, 1))]), frame(spark, "order_lines", lines))
     assert sorted(r.row_id for r in bad.collect() if r.rule == "bad_total") == [1, 4, 6]
+
+
+def test_a_task_of_the_load_gets_no_more_rows_of_a_larger_feed(spark, sf_small, scratch_dir, monkeypatch):
+    monkeypatch.setattr(star, "ROWS_PER_TASK", 100)
+    for name in ("order_headers", "order_lines", "employees"):
+        shutil.copyfile(f"{sf_small}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    before = dict(spark.conf.getAll)
+    fact = jobs.fact_sales(spark, scratch_dir)
+    assert len(fact.inputFiles()) > fact.count() / 200 > int(before["spark.sql.shuffle.partitions"])
+    with star.shuffles_for(star.Sources(spark, scratch_dir).order_lines):
+        dealt = clean.clean_order_lines(star.Sources(spark, scratch_dir).order_lines)
+        assert "hashpartitioning(sales_order_detail_id" in (plan := dealt._jdf.queryExecution().executedPlan().toString())
+        assert f", {-(-star.Sources(spark, scratch_dir).order_lines.count() // 100)})" in plan
+    assert dict(spark.conf.getAll) == before

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from velostar.operators import clean, dimensions
 from velostar.operators.keys import insert_missing
-from velostar.plans.star import CALENDAR_START, STAR_DDL, calendar_end, write_fact
+from velostar.plans.star import CALENDAR_START, STAR_DDL, calendar_end, shuffles_for, write_fact
 from velostar.plans.storage import VersionedTables, new_version, shared_dir, write_table, write_tables
 from velostar.sources.raw import Sources
 
@@ -75,8 +75,9 @@ def refresh_star(spark: SparkSession, raw_dir: str, warehouse: str | None = None
         built = {name: insert_missing(store.read(last.version, name, STAR_DDL[name]), rows, DIMENSION_KEYS[name]) for name, rows in built.items()}
     built["dim_date"] = dimensions.date_dim(spark, CALENDAR_START, day)
     stored = write_tables({name: (rows, store.table_path(version, name), STAR_DDL[name]) for name, rows in built.items()})
-    headers, lines = clean.clean_order_headers(src.order_headers), clean.clean_order_lines(src.order_lines)
-    fact = write_fact(store, version, headers, lines, dimensions.employee_dim(src.employees), ddl=FACT_DDL)
+    with shuffles_for(src.order_lines):
+        headers, lines = clean.clean_order_headers(src.order_headers), clean.clean_order_lines(src.order_lines)
+        fact = write_fact(store, version, headers, lines, dimensions.employee_dim(src.employees), ddl=FACT_DDL)
 
     before = dict(last.row_counts) if last else {}
     counts, changes = {}, []
