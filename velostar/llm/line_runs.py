@@ -21,10 +21,13 @@ def text_lines(text: str = "text") -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
 
 
-def line_hash(line: Column) -> Column:
-    """128 bits of a line's key (trimmed, A-Z lower-cased), or null for a line without a key."""
-    key = lower_ascii(F.btrim(line, F.lit(SPACES)))
-    return F.when(key != "", F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")))
+def line_hashes(lines: Column) -> Column:
+    """128 bits of each line's key (trimmed, A-Z lower-cased), or null for a line without a key.
+
+    Each step has its own pass: a function of array elements computes an expression anew wherever it stands.
+    """
+    keys = F.transform(F.transform(lines, lambda line: F.btrim(line, F.lit(SPACES))), lower_ascii)
+    return F.transform(keys, lambda key: F.when(key != "", F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))))
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     A missing doc_id is replaced by a hash of the text: which lines go depends on the line alone, so
     documents that share a key may share the answer.
     """
-    keyed = docs.select(document_key().alias("doc"), F.transform(text_lines(), line_hash).alias("hashes"))
+    keyed = docs.select(document_key().alias("doc"), line_hashes(text_lines()).alias("hashes"))
     return keyed.select("doc", F.explode(F.array_distinct("hashes")).alias("line")).where("line is not null").select("doc", "line.*")
 
 
@@ -94,7 +97,8 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns) -> DataFrame:
     found = hashed_lines(docs).join(common, KEY, "left_semi")
     key, doc, gone, lines, kept = (free_name(docs, name) for name in ("line_key", "line_doc", "lines_gone", "lines_all", "lines_kept"))
     per_doc = found.groupBy("doc").agg(F.collect_set(F.struct(*KEY)).alias(gone)).withColumnRenamed("doc", doc)
-    stay = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(gone, line_hash(line)), F.lit(False)))
+    marked = F.arrays_zip(F.col(lines).alias("line"), line_hashes(F.col(lines)).alias("hash"))
+    stay = F.filter(marked, lambda m: ~F.coalesce(F.array_contains(gone, m["hash"]), F.lit(False)))["line"]
     return (
         docs.withColumn(key, document_key())
         .join(per_doc, F.col(key) == F.col(doc), "left")
