@@ -25,21 +25,25 @@ def joined_hashes(hashes: Column, apart: int) -> Column:
     return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, 1 + apart, n), lambda a, b: F.xxhash64(a, b))
 
 
-def with_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
-    """Add the hashes of all words (_hashes) and word pairs (_pairs), and their buckets (_grams)."""
+def bucket(gram: Column, buckets: int) -> Column:
+    return F.pmod(gram, F.lit(buckets)).cast("int")
+
+
+def with_ngrams(docs: DataFrame) -> DataFrame:
+    """Add the hashes of all words (_hashes) and word pairs (_pairs), and of both in a row (_grams)."""
     trimmed = F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE_RUN))
     return (
         docs.withColumn("_hashes", F.transform(words, lambda w: F.xxhash64(w)))
         .withColumn("_pairs", joined_hashes(F.col("_hashes"), 1))
-        .withColumn("_grams", F.transform(F.concat("_hashes", "_pairs"), lambda h: F.pmod(h, F.lit(buckets)).cast("int")))
+        .withColumn("_grams", F.concat("_hashes", "_pairs"))
     )
 
 
 def bucket_weights(sample: DataFrame, buckets: int) -> list[float]:
     """log(share in trusted text / share in the corpus) per bucket, from all n-grams of ``sample``."""
-    grams = with_ngrams(sample.select("text", F.coalesce("trusted", F.lit(False)).cast("int").alias("trusted")), buckets)
-    found = grams.select("trusted", F.explode("_grams").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.sum("trusted").alias("trusted"))
+    grams = with_ngrams(sample.select("text", F.coalesce("trusted", F.lit(False)).cast("int").alias("trusted")))
+    found = grams.select("trusted", F.explode("_grams").alias("gram")).groupBy(bucket(F.col("gram"), buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("corpus"), F.sum("trusted").alias("trusted"))
     corpus, trusted = [1] * buckets, [1] * buckets
     for row in found.collect():
         corpus[row["bucket"]] += row["corpus"]
@@ -89,8 +93,8 @@ def quality_scores(docs: DataFrame, sample: DataFrame, threshold: float = -0.05,
     ``kept`` to the columns of ``docs``, replacing columns of those names. Rows are never dropped.
     """
     weights = F.split(F.lit(",".join(f"{w:.9g}" for w in bucket_weights(sample, buckets))), ",").cast("array<double>")
-    total = F.aggregate("_grams", F.lit(0.0), lambda sofar, gram: sofar + F.get(weights, gram))
-    counted = with_text_counts(with_ngrams(docs, buckets))
+    total = F.aggregate("_grams", F.lit(0.0), lambda sofar, gram: sofar + F.get(weights, bucket(gram, buckets)))
+    counted = with_text_counts(with_ngrams(docs))
     return (
         counted.withColumn("score", total / F.greatest(F.size("_grams"), F.lit(1)))
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
